@@ -43,6 +43,15 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str, table: str,
                     F.to_json("_a", JSON_OPTIONS).alias("new_values")))
 
 
+def inserts(rows: DataFrame, key: str, table: str, actor: Column | None = None) -> DataFrame:
+    """INSERT audit rows for new ``rows``: no old image, the row as the new one."""
+    return rows.select(F.lit(table).alias("table_name"), F.lit("INSERT").alias("operation"),
+                       F.col(key).alias(key),
+                       (actor if actor is not None else F.lit(None).cast("bigint")).alias("user_id"),
+                       F.lit(None).cast("string").alias("old_values"),
+                       image(rows.columns).alias("new_values"))
+
+
 def newest_first(log: DataFrame) -> list[Column]:
     return [F.col("logged_at").desc(), F.col("audit_id").desc()]
 

@@ -50,9 +50,9 @@ def unique_slugs(rows: DataFrame, id_col: str, base: Column, order: list[str]) -
     r = r.join(bases, "_family").checkpoint()
     single = r.filter(F.col("_bases") == 1)
     numbered = prefix_sums(single, [F.col("_base"), F.col("_o1"), F.col("_o2"), F.col("_id")],
-                           F.lit(1), "_cum")
-    starts = numbered.groupBy("_base").agg(F.min("_cum").alias("_start"))
-    k = F.col("_cum") - F.col("_start")
+                           F.lit(1), "_rank")
+    starts = numbered.groupBy("_base").agg(F.min("_rank").alias("_start"))
+    k = F.col("_rank") - F.col("_start")
     simple = (numbered.join(starts, "_base")
               .select("_id", F.when(k == 0, F.col("_base"))
                       .otherwise(F.concat(F.col("_base"), F.lit("-"), k.cast("string")))
@@ -87,7 +87,8 @@ def tags_of(links: DataFrame) -> DataFrame:
 def with_author_and_tags(contents: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
     """Adds author_username ('Unknown' when missing) and tags (empty when none)."""
     names = users.select(F.col("user_id").alias("author_id"), F.col("username").alias("_u"))
-    return (contents.join(names, "author_id", "left").join(tags_of(links), "content_id", "left")
+    return (contents.drop("tags").join(names, "author_id", "left")
+            .join(tags_of(links), "content_id", "left")
             .withColumn("author_username", F.coalesce("_u", F.lit("Unknown")))
             .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
             .drop("_u"))
