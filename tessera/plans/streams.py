@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
-from tessera.streaming import ingest, votes
+from tessera.streaming import audit, ingest, votes
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -58,3 +58,15 @@ def stream_partitioned_ingest(spark: SparkSession, data_dir: str, out_dir: str |
          .trigger(availableNow=True).start(f"{out}/orders"))
     _run(q)
     return ingest.partition_counts(spark.read.parquet(f"{out}/orders"))
+
+
+def stream_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 source: str | None = None) -> DataFrame:
+    """Append audit images of order lines as they arrive; repeats that change nothing emit nothing."""
+    out = out_dir or new_run_dir(spark, "stream_audit")
+    src = read_stream(spark, source or table_path(data_dir, "order_lines"), "order_lines")
+    q = (audit.audit_stream(src, "line_id", "loaded_at").writeStream.format("parquet")
+         .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
+         .trigger(availableNow=True).start(f"{out}/audit_log"))
+    _run(q)
+    return spark.read.parquet(f"{out}/audit_log")
