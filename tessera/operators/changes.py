@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import sequence_numbers
@@ -44,3 +44,43 @@ def affected_rows(changes: DataFrame, change_key: str, target: DataFrame,
     return (changes.join(hits, changes[left] == hits["_k"], "left")
             .select(change_key, F.coalesce("_n", F.lit(0)).cast("long").alias("affected"))
             .withColumn("unmatched", F.col("affected") == 0))
+
+
+def surviving_changes(log: DataFrame, group: list[str], seq: str = "seq", kind: str = "kind",
+                      name: str = "name") -> DataFrame:
+    """The CHANGE rows of a transaction log that survive its rollbacks.
+
+    ``kind`` is CHANGE, SAVEPOINT (named by ``name``), ROLLBACK_TO (a savepoint
+    name) or ROLLBACK (the whole group). A ROLLBACK_TO undoes the changes after
+    the latest earlier savepoint of that name in its group; changes before it
+    and after the rollback stay. A group with a ROLLBACK keeps nothing.
+
+    Both steps are sweeps over each group in ``seq`` order: a running "last
+    savepoint seen" per (group, name) finds each rollback's start, and a
+    running count of open undo ranges marks the changes inside one; no pair of
+    rows is ever joined by a range condition.
+    """
+    k, s = F.col(kind), F.col(seq)
+    marks = log.filter(k.isin("SAVEPOINT", "ROLLBACK_TO")).select(*group, seq, kind, name)
+    by_name = Window.partitionBy(*group, name).orderBy(s, F.when(k == "SAVEPOINT", 0).otherwise(1))
+    last_mark = F.last(F.when(k == "SAVEPOINT", s), ignorenulls=True).over(
+        by_name.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranges = (marks.withColumn("_from", last_mark)
+              .filter((k == "ROLLBACK_TO") & F.col("_from").isNotNull())
+              .select(*group, F.col("_from").alias("_from"), s.alias("_to")))
+    # Sweep events: +1 where a range opens (just after its savepoint), -1 where it closes.
+    events = (ranges.select(*group, F.col("_from").alias("_at"), F.lit(1).alias("_d"))
+              .unionByName(ranges.select(*group, F.col("_to").alias("_at"), F.lit(-1).alias("_d"))))
+    changes = log.filter(k == "CHANGE")
+    rows = changes.select(*group, s.alias("_at"), F.lit(0).alias("_d"),
+                          F.struct(*changes.columns).alias("_row"))
+    swept = rows.unionByName(
+        events.withColumn("_row", F.lit(None).cast(rows.schema["_row"].dataType)))
+    by_group = Window.partitionBy(*group).orderBy("_at", F.col("_d").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    open_ranges = F.sum("_d").over(by_group)
+    kept = (swept.withColumn("_open", open_ranges)
+            .filter((F.col("_d") == 0) & (F.col("_open") == 0))
+            .select("_row.*"))
+    whole = log.filter(k == "ROLLBACK").select(*group).distinct()
+    return kept.join(whole, group, "left_anti").select(*changes.columns)
