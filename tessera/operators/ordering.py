@@ -60,9 +60,31 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], weight: Column, out: str
 
 def sequence_numbers(df: DataFrame, order: Sequence[Column], out: str, start: int = 1,
                      partitions: int | None = None) -> DataFrame:
-    """Dense row numbers ``start, start+1, …`` in a global total ``order``."""
-    numbered = prefix_sums(df, order, F.lit(1), out, partitions)
-    return numbered.withColumn(out, F.col(out) + F.lit(start - 1))
+    """Dense row numbers ``start, start+1, …`` in a global total ``order``.
+
+    Counting needs no running sum: after the range shuffle and the sort, a
+    row's ``monotonically_increasing_id`` is its partition id shifted left by
+    33 bits plus its index within the partition, so the whole pass stays in
+    the JVM. The numbered partitions are checkpointed so ids and per-partition
+    totals come from one evaluation.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (df.repartitionByRange(n, *order)
+             .sortWithinPartitions(*order)
+             .withColumn(_PID, F.spark_partition_id())
+             .withColumn(_CUM, F.monotonically_increasing_id()
+                         - F.shiftleft(F.col(_PID).cast("long"), 33))
+             .checkpoint())
+    totals = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_total"))
+    offsets = totals.select(
+        _PID,
+        F.coalesce(F.sum("_total").over(Window.orderBy(_PID).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    # One row per range partition: a bounded broadcast.
+    return (local.join(F.broadcast(offsets), _PID)
+            .withColumn(out, F.col(_CUM) + F.col("_offset") + F.lit(start))
+            .drop(_PID, _CUM, "_offset"))
 
 
 def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
