@@ -171,7 +171,7 @@ def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
     keyed = reqs.select("user_id", "_order", "_valid", "username", "email")
     state0 = keyed.select("user_id", F.col("_valid").alias("ok"))
 
-    def step(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame, _carries: DataFrame | None) -> DataFrame:
         fu = _first_accepted(state, keyed, "username")
         fe = _first_accepted(state, keyed, "email")
         j = keyed.join(fu, "username", "left").join(fe, "email", "left")

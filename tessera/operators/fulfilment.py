@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sequential import fixed_point, fold_legs
+from tessera.operators.sequential import fixed_point, fold_legs, split_hot_keys
 
 
 class Fulfilment(NamedTuple):
@@ -26,8 +26,11 @@ class Fulfilment(NamedTuple):
 
 
 def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
-           max_rounds: int = 100) -> Fulfilment:
-    """Fulfil ``orders`` (one row per order_id) from ``lines`` against ``products``."""
+           max_rounds: int = 100, hot_rows: int | None = None) -> Fulfilment:
+    """Fulfil ``orders`` (one row per order_id) from ``lines`` against ``products``.
+
+    A product with more than ``hot_rows`` legs folds in several tasks.
+    """
     known = products.select("product_id", F.lit(True).alias("_known"))
     checked = (lines.join(known, "product_id", "left")
                .withColumn("_bad", F.col("quantity").isNull() | (F.col("quantity") <= 0)
@@ -48,18 +51,23 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
                     F.lit(0).alias("o3"), "opening", "amount", F.lit(True).alias("is_debit"),
                     "base_ok")
             .checkpoint())
+    legs, n_hot = split_hot_keys(legs, hot_rows=hot_rows)
+    if n_hot:
+        legs = legs.checkpoint()
     state0 = base.select("order_id", F.col("base_ok").alias("ok"))
 
-    def step(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame, carries: DataFrame | None) -> DataFrame:
         with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "order_id")
-        return fold_legs(with_prev.withColumn("can_apply", F.col("base_ok") & F.col("prev_ok")))
+        return fold_legs(with_prev.withColumn("can_apply", F.col("base_ok") & F.col("prev_ok")),
+                         carries)
 
     def derive(folded: DataFrame) -> DataFrame:
         funds = folded.groupBy("order_id").agg(F.min("funds_ok").alias("_funds"))
         return base.join(funds, "order_id", "left").select(
             "order_id", (F.col("base_ok") & F.coalesce("_funds", F.lit(True))).alias("ok"))
 
-    folded, decided, rounds = fixed_point(step, derive, state0, ["order_id"], max_rounds)
+    folded, decided, rounds = fixed_point(step, derive, state0, ["order_id"], max_rounds,
+                                          split=n_hot > 0)
     decisions = (orders.join(decided, "order_id").join(per_order, "order_id", "left")
                  .select("order_id", F.col("ok").alias("accepted"),
                          F.when(F.col("ok"), F.coalesce("_total", F.lit(0)))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm_upper
-from tessera.operators.sequential import cents, fixed_point, fold_legs, from_cents
+from tessera.operators.sequential import (cents, fixed_point, fold_legs, from_cents,
+                                          split_hot_keys)
 
 KINDS = ["TRANSFER", "WITHDRAWAL", "DEPOSIT"]
 
@@ -171,7 +172,8 @@ def _needs(kinds_debit, kinds_credit):
 
 def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int = 100,
                     kinds_debit: tuple[str, ...] = ("TRANSFER", "WITHDRAWAL"),
-                    kinds_credit: tuple[str, ...] = ("TRANSFER", "DEPOSIT")) -> Settlement:
+                    kinds_credit: tuple[str, ...] = ("TRANSFER", "DEPOSIT"),
+                    hot_rows: int | None = None) -> Settlement:
     """Apply requests one at a time in (requested_at, request_id) order, serially exact.
 
     A request is refused when its amount is null or not positive, an account it
@@ -188,19 +190,23 @@ def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int =
                                    & (~need_d | (F.col("_hd") == 1))
                                    & (~need_c | (F.col("_hc") == 1))).alias("base_ok")))
     legs = legs.join(base, "request_id").checkpoint()
+    legs, n_hot = split_hot_keys(legs, hot_rows=hot_rows)
+    if n_hot:
+        legs = legs.checkpoint()
     state0 = legs.select("request_id", F.col("base_ok").alias("ok")).distinct()
 
-    def step(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame, carries: DataFrame | None) -> DataFrame:
         with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "request_id")
         return fold_legs(with_prev.withColumn(
-            "can_apply", F.col("base_ok") & (F.col("is_debit") | F.col("prev_ok"))))
+            "can_apply", F.col("base_ok") & (F.col("is_debit") | F.col("prev_ok"))), carries)
 
     def derive(folded: DataFrame) -> DataFrame:
         return folded.groupBy("request_id").agg(
             (F.first("base_ok") & F.coalesce(F.min(F.when(F.col("is_debit"), F.col("applied"))),
                                              F.lit(True))).alias("ok"))
 
-    folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"], max_rounds)
+    folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"], max_rounds,
+                                            split=n_hot > 0)
     per = folded.groupBy("request_id").agg(
         F.max(F.when(F.col("is_debit"), F.col("balance_after"))).alias("_from"),
         F.max(F.when(~F.col("is_debit"), F.col("balance_after"))).alias("_to"),

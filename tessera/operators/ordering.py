@@ -92,10 +92,27 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
     """SQL ``RANK()`` over ``value``: 1 + the number of rows strictly before it.
 
     Ties are collapsed first (a map-side combined count per value), so a value
-    shared by many rows costs one row in the ordered pass.
+    shared by many rows costs one row in the ordered pass. The distinct values
+    are range partitioned; equal values share a range, so a value's rank is
+    its running count within the range plus the sizes of the ranges before it.
+    Everything runs as JVM window and aggregate operators.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = prefix_sums(counts, [key], F.col("_n"), "_incl", partitions)
-    ranks = ranked.select(value, (F.col("_incl") - F.col("_n") + 1).alias(out))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    local = (counts.repartitionByRange(n, key)
+             .withColumn(_PID, F.spark_partition_id())
+             .checkpoint())
+    running = Window.partitionBy(_PID).orderBy(key).rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+    totals = local.groupBy(_PID).agg(F.sum("_n").alias("_total"))
+    offsets = totals.select(
+        _PID,
+        F.coalesce(F.sum("_total").over(Window.orderBy(_PID).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    # One row per range partition: a bounded broadcast.
+    ranks = (local.withColumn("_incl", F.sum("_n").over(running))
+             .join(F.broadcast(offsets), _PID)
+             .select(value, (F.col("_incl") - F.col("_n") + F.col("_offset") + 1).alias(out)))
     return df.join(ranks, value)
