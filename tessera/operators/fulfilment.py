@@ -62,12 +62,14 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
                          carries)
 
     def derive(folded: DataFrame) -> DataFrame:
-        funds = folded.groupBy("order_id").agg(F.min("funds_ok").alias("_funds"))
-        return base.join(funds, "order_id", "left").select(
-            "order_id", (F.col("base_ok") & F.coalesce("_funds", F.lit(True))).alias("ok"))
+        # Orders without legs keep their base decision; only orders with legs are iterated.
+        return folded.groupBy("order_id").agg(
+            (F.first("base_ok") & F.min("funds_ok")).alias("ok"), F.first("prev_ok").alias("_prev"))
 
-    folded, decided, rounds = fixed_point(step, derive, state0, ["order_id"], max_rounds,
-                                          split=n_hot > 0)
+    folded, iterated, rounds = fixed_point(step, derive, state0, ["order_id"], max_rounds,
+                                           split=n_hot > 0)
+    decided = (base.join(iterated, "order_id", "left")
+               .select("order_id", F.coalesce("ok", "base_ok").alias("ok")))
     decisions = (orders.join(decided, "order_id").join(per_order, "order_id", "left")
                  .select("order_id", F.col("ok").alias("accepted"),
                          F.when(F.col("ok"), F.coalesce("_total", F.lit(0)))

@@ -203,7 +203,8 @@ def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int =
     def derive(folded: DataFrame) -> DataFrame:
         return folded.groupBy("request_id").agg(
             (F.first("base_ok") & F.coalesce(F.min(F.when(F.col("is_debit"), F.col("applied"))),
-                                             F.lit(True))).alias("ok"))
+                                             F.lit(True))).alias("ok"),
+            F.first("prev_ok").alias("_prev"))
 
     folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"], max_rounds,
                                             split=n_hot > 0)
