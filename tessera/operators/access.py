@@ -56,6 +56,31 @@ def user_roles(users: DataFrame) -> DataFrame:
         F.col("role").isNotNull())
 
 
+def role_catalog(users: DataFrame) -> DataFrame:
+    """Each role, seeded or held by a user, with its sorted permissions and holder count.
+
+    ``permissions`` is an array of (resource, action) structs, empty for a role
+    name no rule grants anything; ``holders`` counts distinct users holding it.
+    The per-role distinct count runs as a two-step aggregate over (role, user),
+    so a role held by most users does not land in one task.
+    """
+    spark = users.sparkSession
+    rules = spark.createDataFrame(ROLE_RULES, "role string, r string, a string")
+    p = permissions(spark)
+    cond = ((F.col("r") == "*") | (F.col("r") == F.col("resource"))) & (
+        (F.col("a") == "*") | (F.col("a") == F.col("action")))
+    nested = (rules.join(p, cond).select("role", "resource", "action").distinct()
+              .groupBy("role").agg(F.array_sort(F.collect_list(F.struct("resource", "action")))
+                                   .alias("permissions")))
+    held = user_roles(users).groupBy("role").agg(F.countDistinct("user_id").alias("holders"))
+    seeded = spark.createDataFrame([(r,) for r in SEEDED_ROLES], "role string")
+    empty = F.array().cast("array<struct<resource:string,action:string>>")
+    # The seeded grant table has one row per seeded role: a fixed, bounded broadcast.
+    return (seeded.join(held, "role", "full").join(F.broadcast(nested), "role", "left")
+            .select("role", F.coalesce("permissions", empty).alias("permissions"),
+                    F.coalesce("holders", F.lit(0)).cast("long").alias("holders")))
+
+
 def effective_permissions(users: DataFrame) -> DataFrame:
     """Distinct ``Resource:Action`` per user through any known role."""
     g = F.broadcast(grants(users.sparkSession))

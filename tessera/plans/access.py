@@ -39,6 +39,26 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 EFFECTIVE_PERMISSIONS_SQL = GRANTS_SQL + "SELECT user_id, permission FROM eff"
 
 
+def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles screen: every role with its nested permissions and how many users hold it."""
+    return access.role_catalog(_t(spark, data_dir, "app_users"))
+
+
+ROLE_CATALOG_SQL = GRANTS_SQL + """,
+g AS (SELECT DISTINCT role, resource, action FROM rules JOIN p
+      ON (r = '*' OR r = resource) AND (a = '*' OR a = action)),
+gl AS (SELECT role, list({'resource': resource, 'action': action} ORDER BY resource, action)
+              AS permissions FROM g GROUP BY role),
+held AS (SELECT role, count(DISTINCT user_id) AS holders
+         FROM (SELECT user_id, unnest(roles) AS role FROM app_users) WHERE role IS NOT NULL
+         GROUP BY role),
+names AS (SELECT role FROM (VALUES ('Administrator'), ('Editor'), ('Author'), ('Viewer')) v(role)
+          UNION SELECT role FROM held)
+SELECT n.role, coalesce(gl.permissions, []) AS permissions, coalesce(h.holders, 0) AS holders
+FROM names n LEFT JOIN gl USING (role) LEFT JOIN held h USING (role)
+"""
+
+
 def authorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """May each author publish each of their articles?"""
     req = (_t(spark, data_dir, "articles").filter(F.col("author_id").isNotNull())

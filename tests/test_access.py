@@ -15,6 +15,7 @@ CASES = [
     (a.user_role_names, a.USER_ROLE_NAMES_SQL),
     (a.decrypt_columns, a.DECRYPT_COLUMNS_SQL),
     (a.assign_roles, a.ASSIGN_ROLES_SQL),
+    (a.role_catalog, a.ROLE_CATALOG_SQL),
 ]
 
 
@@ -28,6 +29,17 @@ def test_odd_rows(spark, data_root, job, sql):
     assert_same(job(spark, data_root + "/odd"), data_root + "/odd", sql)
 
 
+def test_role_catalog_counts_each_holder_once(spark):
+    from tessera.operators import access as ops
+    # Made-up users: a repeated row, a repeated role, an unknown role name and an empty list.
+    users = spark.createDataFrame(
+        [(1, ["Viewer", "Viewer"]), (1, ["Viewer"]), (2, ["Ghost"]), (3, [])],
+        "user_id long, roles array<string>")
+    got = {r.role: (len(r.permissions), r.holders) for r in ops.role_catalog(users).collect()}
+    assert got == {"Administrator": (14, 0), "Editor": (5, 0), "Author": (3, 0),
+                   "Viewer": (4, 1), "Ghost": (0, 1)}
+
+
 def test_known_ciphertext(spark):
     df = spark.createDataFrame([("hello",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(cipher.encrypt("t")).collect()]
