@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import cipher
 from tessera.functions.text import is_blank, norm
-from tessera.operators.sequential import fixed_point
+from tessera.operators.sequential import ChunkStarts, fixed_point
 
 RESOURCES = ["User", "Content", "Role"]
 CRUD = ["Create", "Read", "Update", "Delete"]
@@ -196,7 +196,7 @@ def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
     keyed = reqs.select("user_id", "_order", "_valid", "username", "email")
     state0 = keyed.select("user_id", F.col("_valid").alias("ok"))
 
-    def step(state: DataFrame, _carries: DataFrame | None) -> DataFrame:
+    def step(state: DataFrame, _carries: ChunkStarts | None) -> DataFrame:
         fu = _first_accepted(state, keyed, "username")
         fe = _first_accepted(state, keyed, "email")
         j = keyed.join(fu, "username", "left").join(fe, "email", "left")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sequential import fixed_point, fold_legs, split_hot_keys
+from tessera.operators.sequential import ChunkStarts, fixed_point, fold_legs, split_hot_keys
 
 
 class Fulfilment(NamedTuple):
@@ -56,7 +56,7 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
         legs = legs.checkpoint()
     state0 = base.select("order_id", F.col("base_ok").alias("ok"))
 
-    def step(state: DataFrame, carries: DataFrame | None) -> DataFrame:
+    def step(state: DataFrame, carries: ChunkStarts | None) -> DataFrame:
         with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "order_id")
         return fold_legs(with_prev.withColumn("can_apply", F.col("base_ok") & F.col("prev_ok")),
                          carries)

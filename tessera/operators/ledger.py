@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm_upper
-from tessera.operators.sequential import (cents, fixed_point, fold_legs, from_cents,
+from tessera.operators.sequential import (ChunkStarts, cents, fixed_point, fold_legs, from_cents,
                                           split_hot_keys)
 
 KINDS = ["TRANSFER", "WITHDRAWAL", "DEPOSIT"]
@@ -195,7 +195,7 @@ def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int =
         legs = legs.checkpoint()
     state0 = legs.select("request_id", F.col("base_ok").alias("ok")).distinct()
 
-    def step(state: DataFrame, carries: DataFrame | None) -> DataFrame:
+    def step(state: DataFrame, carries: ChunkStarts | None) -> DataFrame:
         with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "request_id")
         return fold_legs(with_prev.withColumn(
             "can_apply", F.col("base_ok") & (F.col("is_debit") | F.col("prev_ok"))), carries)
