@@ -129,6 +129,7 @@ def big_spenders(spark: SparkSession, data_dir: str, min_total: str = "500.00")
 
 
 def big_spenders_exists(spark: SparkSession, data_dir: str, min_total: str = "500.00") -> DataFrame:
+    """big_spenders stated as a correlated ``EXISTS``; it plans as the same semi join."""
     s, o = _tables(spark, data_dir, "shoppers", "purchase_orders")
     return ops.big_spenders_exists(s, o, min_total)
 
