@@ -39,15 +39,27 @@ def permissions(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "resource string, action string")
 
 
+def grant_rows() -> list[tuple[str, str, str]]:
+    """(role, resource, action) of the seeded roles, the wildcard rules expanded.
+
+    A fixed table of at most roles x permissions rows, expanded once here so
+    no plan needs a theta or cross join against the rule table.
+    """
+    catalog = [(r, a) for r in RESOURCES for a in CRUD] + EXTRA_PERMISSIONS
+    return sorted({(role, res, act) for role, r, a in ROLE_RULES for res, act in catalog
+                   if r in ("*", res) and a in ("*", act)})
+
+
+def _inline(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small constant table as a JVM-side inline expression on one row."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def grants(spark: SparkSession) -> DataFrame:
-    """(role, permission) for the seeded roles, expanded from the wildcard rules."""
-    rules = spark.createDataFrame(ROLE_RULES, "role string, r string, a string")
-    p = permissions(spark)
-    cond = ((F.col("r") == "*") | (F.col("r") == F.col("resource"))) & (
-        (F.col("a") == "*") | (F.col("a") == F.col("action")))
-    return (rules.join(p, cond)
-            .select("role", F.concat_ws(":", "resource", "action").alias("permission"))
-            .distinct())
+    """(role, permission) for the seeded roles, one row per distinct pair."""
+    rows = [(role, f"{res}:{act}") for role, res, act in grant_rows()]
+    return _inline(spark, rows, ["role", "permission"])
 
 
 def user_roles(users: DataFrame) -> DataFrame:
@@ -65,11 +77,7 @@ def role_catalog(users: DataFrame) -> DataFrame:
     so a role held by most users does not land in one task.
     """
     spark = users.sparkSession
-    rules = spark.createDataFrame(ROLE_RULES, "role string, r string, a string")
-    p = permissions(spark)
-    cond = ((F.col("r") == "*") | (F.col("r") == F.col("resource"))) & (
-        (F.col("a") == "*") | (F.col("a") == F.col("action")))
-    nested = (rules.join(p, cond).select("role", "resource", "action").distinct()
+    nested = (_inline(spark, grant_rows(), ["role", "resource", "action"])
               .groupBy("role").agg(F.array_sort(F.collect_list(F.struct("resource", "action")))
                                    .alias("permissions")))
     held = user_roles(users).groupBy("role").agg(F.countDistinct("user_id").alias("holders"))
