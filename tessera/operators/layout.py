@@ -62,12 +62,20 @@ def yearly_ranges(spark: SparkSession, years: list[int], prefix: str) -> DataFra
 def route_rows(df: DataFrame, ranges: DataFrame, ts_col: str = "ordered_at") -> DataFrame:
     """Attach the name of the declared range holding each row, else null.
 
-    The declared ranges are a short list written by hand, so they are broadcast
-    into a left range join.
+    Ranges are ``[lo, hi)``. Each is listed under every calendar year it
+    touches, so the join is an equi-join on the row's year with the bounds as
+    a residual condition: a row is tested only against the ranges of its year.
+    The declared ranges are a short list written by hand (one row per range
+    and year), so they are broadcast.
     """
-    r = F.broadcast(ranges)
-    cond = (F.col(ts_col) >= r["lo"]) & (F.col(ts_col) < r["hi"])
-    return df.join(r, cond, "left").withColumnRenamed("name", "partition").drop("lo", "hi")
+    last = F.col("hi").cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+    keyed = ranges.withColumn("_year", F.explode(F.sequence(F.year(F.col("lo").cast("timestamp")),
+                                                            F.year(last))))
+    r = F.broadcast(keyed)
+    cond = ((F.year(F.col(ts_col)) == r["_year"]) & (F.col(ts_col) >= r["lo"])
+            & (F.col(ts_col) < r["hi"]))
+    return (df.join(r, cond, "left").withColumnRenamed("name", "partition")
+            .drop("lo", "hi", "_year"))
 
 
 def retention_cutoff(as_of: str | dt.date, months: int) -> dt.date:

@@ -92,8 +92,10 @@ def odd(data_root):
 def test_sagas_on_odd_rows_are_serial(spark, odd, hot_rows):
     # Holds transfers without a paying account, whose credit must not be applied.
     want, _ = serial_sagas(odd)
+
     def read(name):
         return spark.read.parquet(f"{odd}/{name}.parquet")
+
     o = saga.saga_outcomes(read("accounts"), read("transfer_requests"), hot_rows=hot_rows)
     assert {r.request_id: (r.state, r.step_reached) for r in o.collect()} == want
 
@@ -101,8 +103,10 @@ def test_sagas_on_odd_rows_are_serial(spark, odd, hot_rows):
 def test_fulfilment_with_tiny_chunks_is_serial(spark, odd):
     # Three legs per chunk: starts swing between rounds until keys are folded whole.
     want, stock = serial_fulfilment(odd)
+
     def read(name):
         return spark.read.parquet(f"{odd}/{name}.parquet")
+
     f = fulfilment.fulfil(read("purchase_orders").distinct(), read("order_lines").distinct(),
                           read("products"), hot_rows=3)
     assert {r.order_id: r.accepted for r in f.decisions.collect()} == {k: v[0] for k, v in want.items()}
