@@ -44,8 +44,11 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies, all columns kept; rows repeated under one doc_id count once."""
-    stay = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_stay")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(stay, F.col("doc_id").eqNullSafe(F.col("_stay")), "left_semi")
+    stay = exact_groups(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).count()
+    stay = staged(stay, "stay")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_text"))
+    kept = docs.join(stay, same, "left_semi")
+    return kept if stay.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

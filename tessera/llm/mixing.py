@@ -118,6 +118,18 @@ def taken_words(docs: DataFrame) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+def resample(docs: DataFrame) -> DataFrame:
+    """``docs``, all columns kept, each as often as the mix takes it, which may be not at all.
+
+    A document taken in part is rounded up or down by a hash of its id, so that sums stay near the targets.
+    """
+    times = F.col("taken") / F.col("size") + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)) / (1 << 20)
+    often = (taken_words(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.max(F.least(F.lit(MAX_EPOCHS), F.floor(times))).cast("int").alias("_times")).where("_times > 0"))
+    return (docs.join(often, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the default mix takes."""
     return taken_words(documents(spark, data_dir))

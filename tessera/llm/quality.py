@@ -8,7 +8,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, held_out
@@ -118,26 +118,30 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_
     return fit_ranking(good, bad) if len(good) and len(bad) else None
 
 
-def score_quality(docs: DataFrame, ranking: Ranking | None) -> DataFrame:
-    """Per input row doc_id and score, 0 to 1; from 0.5 on a document counts as good.
+def quality_score(ranking: Ranking | None) -> Column:
+    """The score of column text, 0 to 1; from 0.5 on a document counts as good.
 
-    A null text counts as empty. Without a ranking every score is 0.5. Only the text is
-    read besides doc_id.
+    A null text counts as empty. Without a ranking every score is 0.5.
     """
     if ranking is None:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
+        return F.lit(0.5)
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series) -> pd.Series:
+        features = np.array([text_features(t) for t in text]).reshape(len(text), -1)
+        return pd.Series(ranking.score(features) if len(text) else [], dtype="float64")
+
+    return score("text")
 
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            features = np.array([text_features(t) for t in part["text"]]).reshape(len(part), -1)
-            yield pd.DataFrame({"doc_id": part["doc_id"], "score": ranking.score(features) if len(part) else []})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs``, all columns kept, without those that the ranking learned from ``labels`` rejects."""
+    return docs.where(quality_score(learn_quality(docs, labels)) >= 0.5)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, learned from labelled ones that are not held out."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~held_out("doc_id"))
-    return score_quality(docs, learn_quality(docs, labels)).select(
+    return docs.select("doc_id", quality_score(learn_quality(docs, labels)).alias("score")).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

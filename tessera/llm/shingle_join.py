@@ -200,6 +200,12 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
     return named.join(first_id, "grp", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_near_copy(docs: DataFrame, threshold: int = 80) -> DataFrame:
+    """``docs``, all columns kept, with the smallest doc_id of each group of near copies."""
+    go = near_copies(docs, threshold).where("doc_id != component_id").select(F.col("doc_id").alias("_id"))
+    return docs.join(go, F.col("doc_id") == F.col("_id"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all documents."""
     return near_copies(documents(spark, data_dir))
