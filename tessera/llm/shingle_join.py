@@ -14,7 +14,7 @@ from tessera.llm.common import documents, linked_groups, staged
 #: Words in a shingle.
 WORDS = 5
 #: Counters that all words share in the frequency table; a fixed size however large the corpus.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: 64-bit words of the parity signature.
 SIGNATURE = 4
 
@@ -65,6 +65,16 @@ def shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(total, return_index=True)
 
 
+def _set_id(grams: np.ndarray) -> int:
+    return int(_mix(grams + np.uint64(len(grams))).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of shingles, whether the set holds an odd number of them."""
+    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % (64 * SIGNATURE), minlength=64 * SIGNATURE)
+    return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
+
+
 def _word_counts(docs: DataFrame) -> np.ndarray:
     """In how many documents the words of each counter stand, over the whole corpus."""
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +92,8 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, threshold: int) -> DataFrame:
-    """Per row doc_id, n_shingles, set_id (a checksum of its set) and head, the prefix of the set, rarest first.
+    """Per row doc_id, n_shingles, set_id (a checksum of its set), bits (its parity signature) and head,
+    the prefix of the set, rarest first.
 
     A shingle is no more frequent than its rarest word, so that word's count orders shingles. Two
     sets that reach the threshold always share a shingle of both heads.
@@ -92,7 +103,7 @@ def _describe(docs: DataFrame, threshold: int) -> DataFrame:
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = shared.value
         for part in parts:
-            sizes, ids, heads = [], [], []
+            sizes, ids, bits, heads = [], [], [], []
             for text in part["text"]:
                 words = word_hashes(text)
                 grams, first = shingles(words)
@@ -105,30 +116,24 @@ def _describe(docs: DataFrame, threshold: int) -> DataFrame:
                         least = np.minimum(least, rare[first + k])
                     head = grams[np.lexsort((grams, least))[: n - -(-threshold * n // 100) + 1]]
                 sizes.append(n)
-                ids.append(int((_mix(grams + np.uint64(n)).sum(dtype=np.uint64)).astype(np.int64)))
+                ids.append(_set_id(grams))
+                bits.append(_parity(grams))
                 heads.append(head.view(np.int64))
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": ids, "head": heads})
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": ids, "bits": bits, "head": heads})
 
     return staged(docs.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_id long, head array<long>"), "heads")
+        describe, "doc_id long, n_shingles long, set_id long, bits array<long>, head array<long>"), "heads")
 
 
 def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """set_id, n, grams and a parity signature of the sets of the documents in ``chosen`` (doc_id)."""
+    """set_id and grams, the whole sets of the documents in ``chosen`` (doc_id)."""
     def build(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = []
-            for text in part["text"]:
-                grams, _ = shingles(word_hashes(text))
-                odd = np.bincount((grams >> np.uint64(7)).astype(np.int64) % (64 * SIGNATURE), minlength=64 * SIGNATURE) % 2
-                bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                rows.append((int(_mix(grams + np.uint64(len(grams))).sum(dtype=np.uint64).astype(np.int64)),
-                             len(grams), grams.view(np.int64), bits))
-            yield pd.DataFrame(rows, columns=["set_id", "n", "grams", "bits"])
+            sets = [shingles(word_hashes(text))[0] for text in part["text"]]
+            yield pd.DataFrame({"set_id": [_set_id(g) for g in sets], "grams": [g.view(np.int64) for g in sets]})
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-    return staged(texts.mapInPandas(build, "set_id long, n long, grams array<long>, bits array<long>")
-                  .dropDuplicates(["set_id"]), "sets")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text")
+    return staged(texts.mapInPandas(build, "set_id long, grams array<long>"), "sets")
 
 
 def _may_link(a: str, b: str, threshold: int) -> Column:
@@ -171,9 +176,13 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
     postings = staged(full.select("set_id", F.posexplode("head").alias("at", "gram"))
                       .withColumn("low", F.min("set_id").over(by_gram)).withColumn("high", F.max("set_id").over(by_gram))
                       .where("low < high").select("gram", "set_id", "at").distinct(), "postings")
-    active = postings.select("set_id").distinct()
-    sets = _full_sets(docs, full.join(active, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    posted = postings.join(sets.select("set_id", "n", "bits"), "set_id")
+    known = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+    posted = staged(postings.join(known, "set_id"), "posted")
+    # Only sets with a candidate that passes the filters are ever compared; one such candidate is enough here.
+    other = posted.select([F.col(c).alias(c) for c in posted.columns])
+    active = posted.alias("one").join(other.alias("two"), (F.col("one.gram") == F.col("two.gram")) & (
+        F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold), "left_semi")
+    sets = _full_sets(docs, active.select("doc_id").distinct())
 
     node = F.struct(F.xxhash64("gram", "set_id").alias("draw"), "set_id", "at", "n", "bits")
     drawn = posted.groupBy("gram").agg(F.min(node).alias("lead"))
