@@ -17,6 +17,10 @@ WORDS = 5
 COUNTERS = 1 << 18
 #: 64-bit words of the parity signature.
 SIGNATURE = 4
+#: The same for the longer signature that pairs are checked with before their sets are moved.
+LONG_SIGNATURE = 32
+#: Bits of the filter that spares most texts a shuffle. Its size is fixed; a full filter only spares less.
+FILTER_BITS = 1 << 23
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -69,9 +73,9 @@ def _set_id(grams: np.ndarray) -> int:
     return int(_mix(grams + np.uint64(len(grams))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
-    """For each of 256 classes of shingles, whether the set holds an odd number of them."""
-    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % (64 * SIGNATURE), minlength=64 * SIGNATURE)
+def _parity(grams: np.ndarray, size: int) -> np.ndarray:
+    """For each of 64 * ``size`` classes of shingles, whether the set holds an odd number of them."""
+    counts = np.bincount((grams >> np.uint64(7)).astype(np.int64) % (64 * size), minlength=64 * size)
     return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
 
 
@@ -117,7 +121,7 @@ def _describe(docs: DataFrame, threshold: int) -> DataFrame:
                     head = grams[np.lexsort((grams, least))[: n - -(-threshold * n // 100) + 1]]
                 sizes.append(n)
                 ids.append(_set_id(grams))
-                bits.append(_parity(grams))
+                bits.append(_parity(grams, SIGNATURE))
                 heads.append(head.view(np.int64))
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": ids, "bits": bits, "head": heads})
 
@@ -126,14 +130,30 @@ def _describe(docs: DataFrame, threshold: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """set_id and grams, the whole sets of the documents in ``chosen`` (doc_id)."""
+    """set_id, grams and parity, the whole sets of the documents in ``chosen`` (doc_id).
+
+    A bitmap of hashed ids passes the chosen documents and few others on to the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = chosen.select(place.alias("p")).groupBy(F.floor(F.col("p") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("p") % 64).cast("int"))).alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def passes(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(dtype=np.int64)
+        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+
     def build(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             sets = [shingles(word_hashes(text))[0] for text in part["text"]]
-            yield pd.DataFrame({"set_id": [_set_id(g) for g in sets], "grams": [g.view(np.int64) for g in sets]})
+            yield pd.DataFrame({"set_id": [_set_id(g) for g in sets], "grams": [g.view(np.int64) for g in sets],
+                                "parity": [_parity(g, LONG_SIGNATURE) for g in sets]})
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text")
-    return staged(texts.mapInPandas(build, "set_id long, grams array<long>"), "sets")
+    texts = docs.select("doc_id", "text").where(passes(place)).join(chosen, "doc_id", "left_semi").select("text")
+    return staged(texts.mapInPandas(build, "set_id long, grams array<long>, parity array<long>"), "sets")
 
 
 def _may_link(a: str, b: str, threshold: int) -> Column:
@@ -149,12 +169,18 @@ def _may_link(a: str, b: str, threshold: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that reach the threshold, by their whole sets."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
+    """Those of ``pairs`` (a, b) that reach the threshold, by their whole sets.
+
+    The long signatures are compared first, since they are far smaller than the sets.
+    """
+    side = lambda of, value: sets.select(F.col("set_id").alias(of), F.col(value).alias(f"{value}_{of}"), F.size("grams").alias(f"n_{of}"))
+    total = F.col("n_a") + F.col("n_b")
+    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    close = staged(pairs.join(side("a", "parity"), "a").join(side("b", "parity"), "b").where(
+        differ * (100 + threshold) <= total * (100 - threshold)).select("a", "b").distinct(), "close")
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return staged(pairs.join(one, "a").join(two, "b").where(
-        both * 100 >= threshold * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b"), "links")
+    return staged(close.join(side("a", "grams"), "a").join(side("b", "grams"), "b").where(
+        both * 100 >= threshold * (total - both)).select("a", "b"), "links")
 
 
 def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
@@ -178,24 +204,22 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
                       .where("low < high").select("gram", "set_id", "at").distinct(), "postings")
     known = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
     posted = staged(postings.join(known, "set_id"), "posted")
-    # Only sets with a candidate that passes the filters are ever compared; one such candidate is enough here.
-    other = posted.select([F.col(c).alias(c) for c in posted.columns])
-    active = posted.alias("one").join(other.alias("two"), (F.col("one.gram") == F.col("two.gram")) & (
-        F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold), "left_semi")
-    sets = _full_sets(docs, active.select("doc_id").distinct())
+    # Only postings with a candidate that passes the filters matter; one such candidate is enough here.
+    matched = (F.col("one.gram") == F.col("two.gram")) & (F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold)
+    posted = staged(posted.alias("one").join(posted.alias("two"), matched, "left_semi"), "passed")
+    sets = _full_sets(docs, posted.select("doc_id").distinct())
 
     node = F.struct(F.xxhash64("gram", "set_id").alias("draw"), "set_id", "at", "n", "bits")
-    drawn = posted.groupBy("gram").agg(F.min(node).alias("lead"))
     pair = (F.least("one.set_id", "two.set_id").alias("a"), F.greatest("one.set_id", "two.set_id").alias("b"))
-    first = (posted.alias("one").join(drawn.select("gram", "lead.*").alias("two"), "gram")
+    first = (posted.select(F.struct("set_id", "at", "n", "bits").alias("one"), F.min(node).over(by_gram).alias("two"))
              .where((F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold)).select(*pair).distinct())
     links = _verified(first, sets, threshold)
     groups = staged(linked_groups(links), "groups")
 
-    tied = staged(posted.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                  .withColumn("grp", F.coalesce("component_id", "set_id")).drop("component_id")
-                  .withColumn("low", F.min("grp").over(by_gram)).withColumn("high", F.max("grp").over(by_gram))
-                  .where("low < high").drop("low", "high"), "tied")
+    tied = (posted.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("grp", F.coalesce("component_id", "set_id")).drop("component_id")
+            .withColumn("low", F.min("grp").over(by_gram)).withColumn("high", F.max("grp").over(by_gram))
+            .where("low < high").drop("low", "high"))
     apart = (tied.alias("one").join(tied.alias("two"), (F.col("one.gram") == F.col("two.gram"))
                                     & (F.col("one.grp") < F.col("two.grp")) & _may_link("one", "two", threshold))
              .select(*pair).distinct())
