@@ -103,7 +103,8 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
                 F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))))
              .withColumn("low", F.greatest(F.col("begin") - F.col("block") * block_words, F.lit(0)))
              .withColumn("high", F.least(F.col("begin") + F.col("size") - F.col("block") * block_words, F.lit(block_words))))
-    mix = (parts.join(block_slots(targets, block_words), ["rank", "block"]).where("take > low")
+    # Slots come from a tiny table but grow with the corpus, so they must never be broadcast.
+    mix = (parts.hint("merge").join(block_slots(targets, block_words).hint("merge"), ["rank", "block"]).where("take > low")
            .select("shard", "slot", "rank", "row_id",
                    (F.col("block") * block_words + F.col("low") - F.col("begin")).alias("start"),
                    (F.least("take", "high") - F.col("low")).alias("words")))
