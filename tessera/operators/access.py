@@ -189,7 +189,7 @@ def _first_accepted(state: DataFrame, reqs: DataFrame, key: str) -> DataFrame:
 
 
 def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
-                   role: str = "Author", max_rounds: int = 100) -> Registration:
+                   role: str = "Author") -> Registration:
     """Accept sign-ups in (created_at, user_id) order, serially exact.
 
     A request is accepted unless a field is blank, or an earlier *accepted*
@@ -212,7 +212,7 @@ def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
                  | F.coalesce(F.col("_first_email") < F.col("_order"), F.lit(False)))
         return j.select("user_id", (F.col("_valid") & ~clash).alias("ok"))
 
-    _, decided, rounds = fixed_point(step, lambda s: s, state0, ["user_id"], max_rounds)
+    _, decided, rounds = fixed_point(step, lambda s: s, state0, ["user_id"])
     decisions = (reqs.join(decided, "user_id")
                  .select("user_id", F.col("ok").alias("accepted"),
                          F.when(~F.col("_valid"), "missing").when(~F.col("ok"), "taken")

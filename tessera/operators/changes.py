@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.ordering import sequence_numbers
 
@@ -46,28 +50,50 @@ def affected_rows(changes: DataFrame, change_key: str, target: DataFrame,
             .withColumn("unmatched", F.col("affected") == 0))
 
 
+def _undone_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For marks in order of group and time: where each rollback's savepoint stands, and the rollback."""
+    group, standing = None, []
+    for marks in batches:
+        rows, starts = [], []
+        for at, (key, seq, sets, name) in enumerate(zip(marks["_key"], marks["_seq"], marks["_sets"], marks["_name"])):
+            if key != group:
+                group, standing = key, []
+            if sets:
+                standing.append((name, seq))
+            elif any(n == name for n, _ in standing):
+                while standing[-1][0] != name:
+                    standing.pop()
+                rows.append(at)
+                starts.append(standing[-1][1])
+        found = marks.iloc[rows].rename(columns={"_seq": "_to"}).drop(columns=["_key", "_sets", "_name"])
+        yield found.assign(_from=pd.Series(starts, index=found.index, dtype="int64"))
+
+
 def surviving_changes(log: DataFrame, group: list[str], seq: str = "seq", kind: str = "kind",
                       name: str = "name") -> DataFrame:
     """The CHANGE rows of a transaction log that survive its rollbacks.
 
     ``kind`` is CHANGE, SAVEPOINT (named by ``name``), ROLLBACK_TO (a savepoint
     name) or ROLLBACK (the whole group). A ROLLBACK_TO undoes the changes after
-    the latest earlier savepoint of that name in its group; changes before it
-    and after the rollback stay. A group with a ROLLBACK keeps nothing.
+    the latest savepoint of that name that still stands in its group, and removes
+    the savepoints set after it; changes before it and after the rollback stay.
+    A rollback to a name that no longer stands does nothing. A group with a
+    ROLLBACK keeps nothing.
 
-    Both steps are sweeps over each group in ``seq`` order: a running "last
-    savepoint seen" per (group, name) finds each rollback's start, and a
+    Both steps are sweeps over each group in ``seq`` order: one over the marks
+    alone keeps the savepoints that stand and finds each rollback's start, and a
     running count of open undo ranges marks the changes inside one; no pair of
     rows is ever joined by a range condition.
     """
     k, s = F.col(kind), F.col(seq)
     marks = log.filter(k.isin("SAVEPOINT", "ROLLBACK_TO")).select(*group, seq, kind, name)
-    by_name = Window.partitionBy(*group, name).orderBy(s, F.when(k == "SAVEPOINT", 0).otherwise(1))
-    last_mark = F.last(F.when(k == "SAVEPOINT", s), ignorenulls=True).over(
-        by_name.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranges = (marks.withColumn("_from", last_mark)
-              .filter((k == "ROLLBACK_TO") & F.col("_from").isNotNull())
-              .select(*group, F.col("_from").alias("_from"), s.alias("_to")))
+    key = F.to_json(F.struct(*group), {"ignoreNullFields": "false"})
+    ordered = (marks.select(*group, s.cast("long").alias("_seq"), (k == "SAVEPOINT").alias("_sets"),
+                            F.col(name).alias("_name"), key.alias("_key"))
+               .repartition("_key").sortWithinPartitions("_key", "_seq"))
+    kept_fields = [f for f in ordered.schema.fields if f.name in group]
+    ranges = ordered.mapInPandas(_undone_ranges, T.StructType(
+        [*kept_fields, T.StructField("_from", T.LongType()), T.StructField("_to", T.LongType())]))
     # Sweep events: +1 where a range opens (just after its savepoint), -1 where it closes.
     events = (ranges.select(*group, F.col("_from").alias("_at"), F.lit(1).alias("_d"))
               .unionByName(ranges.select(*group, F.col("_to").alias("_at"), F.lit(-1).alias("_d"))))

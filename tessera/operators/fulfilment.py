@@ -26,7 +26,7 @@ class Fulfilment(NamedTuple):
 
 
 def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
-           max_rounds: int = 100, hot_rows: int | None = None) -> Fulfilment:
+           hot_rows: int | None = None) -> Fulfilment:
     """Fulfil ``orders`` (one row per order_id) from ``lines`` against ``products``.
 
     A product with more than ``hot_rows`` legs folds in several tasks.
@@ -66,7 +66,7 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
         return folded.groupBy("order_id").agg(
             (F.first("base_ok") & F.min("funds_ok")).alias("ok"), F.first("prev_ok").alias("_prev"))
 
-    folded, iterated, rounds = fixed_point(step, derive, state0, ["order_id"], max_rounds,
+    folded, iterated, rounds = fixed_point(step, derive, state0, ["order_id"],
                                            split=n_hot > 0)
     decided = (base.join(iterated, "order_id", "left")
                .select("order_id", F.coalesce("ok", "base_ok").alias("ok")))

@@ -170,7 +170,7 @@ def _needs(kinds_debit, kinds_credit):
     return (F.col("kind").isin(*kinds_debit), F.col("kind").isin(*kinds_credit))
 
 
-def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int = 100,
+def settle_requests(accounts: DataFrame, requests: DataFrame,
                     kinds_debit: tuple[str, ...] = ("TRANSFER", "WITHDRAWAL"),
                     kinds_credit: tuple[str, ...] = ("TRANSFER", "DEPOSIT"),
                     hot_rows: int | None = None) -> Settlement:
@@ -206,7 +206,7 @@ def settle_requests(accounts: DataFrame, requests: DataFrame, max_rounds: int =
                                              F.lit(True))).alias("ok"),
             F.first("prev_ok").alias("_prev"))
 
-    folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"], max_rounds,
+    folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"],
                                             split=n_hot > 0)
     per = folded.groupBy("request_id").agg(
         F.max(F.when(F.col("is_debit"), F.col("balance_after"))).alias("_from"),
