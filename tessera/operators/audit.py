@@ -43,6 +43,23 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str, table: str,
                     F.to_json("_a", JSON_OPTIONS).alias("new_values")))
 
 
+def capture_edits(rows: DataFrame, key: str, table: str, edits: dict[str, Column],
+                  deleted: Column) -> DataFrame:
+    """Audit rows of a change that depends on each row alone: ``edits`` by column, or a deletion.
+
+    Both images come from one projection, so nothing is shuffled. Rows that an edit leaves
+    equal give nothing.
+    """
+    gone = F.coalesce(deleted, F.lit(False))
+    both = rows.select(F.col(key).alias("_k"), gone.alias("_gone"), F.struct(*rows.columns).alias("_b"),
+                       F.struct(*[edits.get(c, F.col(c)).alias(c) for c in rows.columns]).alias("_a"))
+    return (both.filter(F.col("_gone") | ~_same("_b", "_a"))
+            .select(F.lit(table).alias("table_name"), F.when(F.col("_gone"), "DELETE").otherwise("UPDATE").alias("operation"),
+                    F.col("_k").alias(key), F.lit(None).cast("bigint").alias("user_id"),
+                    F.to_json("_b", JSON_OPTIONS).alias("old_values"),
+                    F.when(~F.col("_gone"), F.to_json("_a", JSON_OPTIONS)).alias("new_values")))
+
+
 def inserts(rows: DataFrame, key: str, table: str, actor: Column | None = None) -> DataFrame:
     """INSERT audit rows for new ``rows``: no old image, the row as the new one."""
     return rows.select(F.lit(table).alias("table_name"), F.lit("INSERT").alias("operation"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +19,26 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def audit_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Trim article titles and delete never-viewed drafts; append the audit rows to a log."""
-    out = out_dir or new_run_dir(spark, "audit_capture")
-    before = _t(spark, data_dir, "articles")
+    """Trim article titles and delete never-viewed drafts; append the audit rows to a log.
+
+    Returns this run's rows. Rows that the log in ``out_dir`` already holds are not added again.
+    """
+    out = f"{out_dir or new_run_dir(spark, 'audit_capture')}/audit_log"
     doomed = (norm("status") == "draft") & (F.col("view_count") == 0)
-    after = before.filter(~doomed).withColumn("title", clean("title")).select(*before.columns)
-    rows = audit.capture_changes(before, after, "content_id", "contents")
-    rows.write.mode("append").parquet(f"{out}/audit_log")
-    return (spark.read.parquet(f"{out}/audit_log")
-            .select("table_name", "operation", "content_id", "old_values", "new_values"))
+    rows = audit.capture_edits(_t(spark, data_dir, "articles"), "content_id", "contents",
+                               {"title": clean("title")}, doomed)
+    fresh = rows
+    if out_dir:
+        try:
+            logged = spark.read.schema(rows.schema).parquet(out)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("content_id", "operation", "old_values", "new_values")]
+            fresh = rows.alias("new").join(logged.alias("old"), same, "left_anti")
+    fresh.write.mode("append").parquet(out)
+    return rows.select("table_name", "operation", "content_id", "old_values", "new_values")
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

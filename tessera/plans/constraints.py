@@ -60,7 +60,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _t(spark, data_dir, "order_lines").select("line_id", "order_id", "product_id").distinct()
     no_order = cons.orphans(lines, "order_id", _t(spark, data_dir, "purchase_orders"), "order_id")
     # The product catalogue is capped in size, so its key list is broadcast.
-    products = F.broadcast(_t(spark, data_dir, "products").select("product_id"))
+    products = _t(spark, data_dir, "products").select("product_id")
     no_product = cons.orphans(lines, "product_id", products, "product_id")
     return (no_order.select("line_id", F.lit("order").alias("missing"))
             .unionByName(no_product.select("line_id", F.lit("product").alias("missing"))))
@@ -121,7 +121,7 @@ def _bad_line() -> F.Column:
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _t(spark, data_dir, "order_lines").distinct()
-    known = F.broadcast(_t(spark, data_dir, "products").select(
+    known = (_t(spark, data_dir, "products").select(
         "product_id", F.lit(True).alias("_known")))
     return lines.join(known, "product_id", "left").withColumn("bad", _bad_line()).drop("_known")
 
@@ -161,16 +161,18 @@ FROM o LEFT JOIN b ON b.order_id = o.order_id GROUP BY o.order_id
 MERGE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price", "loaded_at"]
 
 
-def order_lines_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge arriving lines into a table keyed by line id, twice; the rerun changes nothing."""
+def order_lines_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      stored: str | None = None) -> DataFrame:
+    """Merge arriving lines into the table at ``stored``, keyed by line id; an existing row wins.
+
+    The merged table is written to ``out_dir``, a folder other than ``stored``. Without
+    ``stored`` the table starts empty. Merging the same lines again changes nothing.
+    """
     out = out_dir or new_run_dir(spark, "order_lines_merge")
     batch = _t(spark, data_dir, "order_lines").select(*MERGE_COLUMNS)
-    spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(f"{out}/v0")
-    for version in (1, 2):
-        target = spark.read.parquet(f"{out}/v{version - 1}")
-        merged = cons.insert_if_absent(target, batch, "line_id", ["loaded_at", "line_id"])
-        merged.write.mode("overwrite").parquet(f"{out}/v{version}")
-    return spark.read.parquet(f"{out}/v2")
+    target = spark.read.schema(batch.schema).parquet(stored) if stored else batch.limit(0)
+    cons.insert_if_absent(target, batch, "line_id", ["loaded_at", "line_id"]).write.parquet(out)
+    return spark.read.schema(batch.schema).parquet(out)
 
 
 ORDER_LINES_MERGE_SQL = """
@@ -260,7 +262,7 @@ def retail_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     shopper_ids = raw["shoppers"].select(F.col("customer_id").alias("_c"), F.lit(True).alias("_shopper"))
     order_ids = raw["purchase_orders"].select(F.col("order_id").alias("_o"),
                                               F.lit(True).alias("_order")).distinct()
-    product_ids = F.broadcast(raw["products"].select(F.col("product_id").alias("_p"),
+    product_ids = (raw["products"].select(F.col("product_id").alias("_p"),
                                                      F.lit(True).alias("_product")))
     orders = raw["purchase_orders"].join(shopper_ids, F.col("customer_id") == F.col("_c"), "left")
     lines = (raw["order_lines"]

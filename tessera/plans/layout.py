@@ -207,9 +207,11 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def copy_into(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Append completed orders to an archive table; omitted columns take defaults."""
+    """Append completed orders to an archive table; omitted columns take defaults.
+
+    Rows already stored under ``path`` stay; the table is created when it is absent.
+    """
     path = path or new_run_dir(spark, "orders_archive")
-    spark.createDataFrame([], ARCHIVE_SCHEMA).write.mode("overwrite").parquet(path)
     src = (_orders(spark, data_dir).filter(norm("status") == F.lit("completado"))
            .select("order_id", "customer_id", "total").distinct())
     ops.insert_with_defaults(src, ARCHIVE_SCHEMA, {"archived": True}).write.mode(

@@ -83,3 +83,10 @@ def test_stream_audit_restarts_without_repeats(spark, sf01, tmp_path):
     assert log.count() == keys
     assert log.filter("operation != 'INSERT' or old_values is not null").count() == 0
     assert log.select("line_id").distinct().count() == keys
+
+
+def test_capture_logs_a_change_once(spark, sf01, tmp_path):
+    first = a.audit_capture(spark, sf01, str(tmp_path / "log"))
+    assert "Join" not in first._jdf.queryExecution().toString()
+    again = a.audit_capture(spark, sf01, str(tmp_path / "log"))
+    assert again.count() == first.count() == spark.read.parquet(str(tmp_path / "log" / "audit_log")).count()

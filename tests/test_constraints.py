@@ -25,11 +25,15 @@ def test_matches_oracle(spark, sf01, job, sql):
     assert assert_same(job(spark, sf01), sf01, sql) > 0
 
 
-def test_merge_is_idempotent(spark, sf01, tmp_path):
-    out = str(tmp_path / "m")
-    c.order_lines_merge(spark, sf01, out)
-    v1, v2 = spark.read.parquet(f"{out}/v1"), spark.read.parquet(f"{out}/v2")
-    assert v1.exceptAll(v2).count() == 0 and v2.exceptAll(v1).count() == 0
+def test_merge_keeps_stored_rows_and_a_rerun_changes_nothing(spark, sf01, tmp_path):
+    lines = c.order_lines_merge(spark, sf01, str(tmp_path / "first"))
+    changed = lines.withColumn("quantity", F.when(F.col("line_id") % 5 == 0, 77).otherwise(F.col("quantity")))
+    changed.filter("line_id % 10 < 6").write.parquet(str(tmp_path / "stored"))
+    once = c.order_lines_merge(spark, sf01, str(tmp_path / "once"), str(tmp_path / "stored"))
+    assert once.filter("quantity = 77").count() == changed.filter("line_id % 10 < 6 and quantity = 77").count() > 0
+    assert once.count() == lines.count()
+    again = c.order_lines_merge(spark, sf01, str(tmp_path / "again"), str(tmp_path / "once"))
+    assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
 
 
 def test_clean_load_accounts_for_every_row(spark, sf01, tmp_path):

@@ -102,3 +102,9 @@ def test_clustered_copy_is_sorted(spark, sf01, tmp_path):
              .orderBy("lo").collect())
     for a, b in zip(parts, parts[1:]):
         assert a.hi <= b.lo
+
+
+def test_copy_into_keeps_what_is_stored(spark, sf001, tmp_path):
+    archive = str(tmp_path / "archive")
+    once = layout.copy_into(spark, sf001, archive).count()
+    assert layout.copy_into(spark, sf001, archive).count() == 2 * once > 0
