@@ -48,7 +48,7 @@ def qualifying_lines(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
               .join(oc, "order_id")
               .dropDuplicates(["order_id", "line_id"]))
     # The catalogue is capped (it does not grow with the data), so it is broadcast.
-    p = F.broadcast(products.select("product_id", "product_name"))
+    p = products.select("product_id", "product_name")
     return joined.join(p, "product_id")
 
 
@@ -124,7 +124,7 @@ def order_lines_enriched(shoppers: DataFrame, orders: DataFrame, lines: DataFram
     joined = (lines.select("line_id", "order_id", "product_id", "quantity", "unit_price")
               .join(oc, "order_id")
               .dropDuplicates(["order_id", "line_id"]))
-    p = F.broadcast(products.select("product_id", "product_name"))
+    p = products.select("product_id", "product_name")
     return (joined.join(p, "product_id")
             .select("line_id", "order_id", "customer_id", "full_name", "ordered_at",
                     "order_total", "product_id", "product_name", "quantity", "unit_price"))
@@ -132,17 +132,17 @@ def order_lines_enriched(shoppers: DataFrame, orders: DataFrame, lines: DataFram
 
 def big_spenders(shoppers: DataFrame, orders: DataFrame, min_total: str = "500.00") -> DataFrame:
     """Shoppers with an order above ``min_total``, as a semi join (``IN``)."""
-    big = orders.filter(F.col("total") > F.lit(min_total).cast("decimal(12,2)")).select("customer_id")
+    big = orders.filter(F.col("total") > F.lit(min_total).cast("decimal(12,2)")).select("customer_id").distinct()
     return shoppers.join(big, "customer_id", "left_semi").select("customer_id", "full_name")
 
 
 def big_spenders_exists(shoppers: DataFrame, orders: DataFrame,
                         min_total: str = "500.00") -> DataFrame:
     """The same question as a correlated ``EXISTS``; it plans as the same semi join."""
-    o = orders.alias("o")
+    big = orders.filter(F.col("total") > F.lit(min_total).cast("decimal(12,2)")).select("customer_id").distinct()
+    o = big.alias("o")
     s = shoppers.alias("s")
-    cond = (o.where((F.col("o.customer_id") == F.col("s.customer_id").outer())
-                    & (F.col("o.total") > F.lit(min_total).cast("decimal(12,2)"))).exists())
+    cond = o.where(F.col("o.customer_id") == F.col("s.customer_id").outer()).exists()
     return s.where(cond).select("customer_id", "full_name")
 
 
@@ -159,10 +159,13 @@ def customer_spend_rank(shoppers: DataFrame, orders: DataFrame, city: str = "Lim
 
 
 def above_average_orders(orders: DataFrame) -> DataFrame:
-    """Distinct orders whose total exceeds the average of all totals (a scalar subquery)."""
+    """Distinct orders whose total exceeds the average of all totals.
+
+    The average is never rounded: total * count is compared with the sum.
+    """
     d = orders.select("order_id", "customer_id", "total").distinct()
-    avg_total = d.select(F.avg("total")).scalar()
-    return d.filter(F.col("total") > avg_total)
+    number = d.select(F.count("total").cast("decimal(19,0)")).scalar()
+    return d.filter(F.col("total") * number > d.select(F.sum("total")).scalar())
 
 
 def recent_customer_orders(orders: DataFrame, customer_id: int = 42,

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions.text import norm
 from tessera.sources.tables import read_table
 
-# Branch counts are bounded by the number of branches, which the pair report
-# squares; above this many branches the pair list is refused rather than built.
-MAX_BRANCHES = 10_000
-
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -27,12 +23,8 @@ def cross_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per = (_t(spark, data_dir, "accounts").filter(F.col("branch").isNotNull())
            .groupBy("branch").agg(F.count(F.lit(1)).alias("accounts")).checkpoint())
-    n = per.count()
-    if n > MAX_BRANCHES:
-        raise ValueError(f"{n} branches exceed the pair report bound of {MAX_BRANCHES}")
     a = per.select(F.col("branch").alias("from_branch"), F.col("accounts").alias("from_accounts"))
-    b = F.broadcast(per.select(F.col("branch").alias("to_branch"),
-                               F.col("accounts").alias("to_accounts")))
+    b = per.select(F.col("branch").alias("to_branch"), F.col("accounts").alias("to_accounts"))
     return (a.join(b, F.col("from_branch") != F.col("to_branch"))
             .select("from_branch", "to_branch", "from_accounts", "to_accounts"))
 
@@ -159,7 +151,7 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that no order line names."""
-    used = _t(spark, data_dir, "order_lines").select("product_id")
+    used = _t(spark, data_dir, "order_lines").select("product_id").distinct()
     return (_t(spark, data_dir, "products").join(used, "product_id", "left_anti")
             .select("product_id", "product_name"))
 
