@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_pairs import decode_texts, encode_texts, vocabulary
+from tessera.llm.byte_pairs import round_trip, vocabulary
 from tessera.llm.chunk_recipes import keep_one_copy
 from tessera.llm.common import documents, held_out, staged
 from tessera.llm.mixing import resample
@@ -36,8 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, their number and the text decoded from them."""
-    definition = vocabulary()
-    return decode_texts(encode_texts(docs, definition), definition).withColumn("n_tokens", F.size("ids"))
+    return round_trip(docs, vocabulary()).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

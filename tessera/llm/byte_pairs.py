@@ -36,10 +36,11 @@ class BytePairs(dict):
         byte_of = _byte_letters()
         letter = {b: c for c, b in byte_of.items()}
         self.start = [vocab[letter[b]] for b in range(256)]
-        self.merges = {}
+        self.ranks, self.merged = {}, []  # rank by both ids in one number, and the id that each rank makes
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges.setdefault((vocab[left], vocab[right]), (rank, vocab[left + right]))
+            self.ranks.setdefault(vocab[left] << 32 | vocab[right], rank)
+            self.merged.append(vocab[left + right])
         self.content = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items() if all(c in byte_of for c in token)}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         self.content.update({i: token.encode() for token, i in self.special.items()})
@@ -55,25 +56,25 @@ class BytePairs(dict):
         return ids
 
     def _rank(self, left: int, right: int) -> int:
-        found = self.merges.get((left, right))
-        return found[0] if found else NO_MERGE
+        return self.ranks.get(left << 32 | right, NO_MERGE)
 
     def _scan(self, raw: bytes) -> tuple[int, ...]:
         """Hold the parts and the rank of each part with its right neighbour side by side; merge at the
         smallest rank, then refresh the ranks on both sides."""
+        rank, merged = self.ranks.get, self.merged
         parts = [self.start[b] for b in raw]
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:])]
+        ranks = [rank(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while ranks:
             least = min(ranks)
             if least == NO_MERGE:
                 break
             at = ranks.index(least)
-            parts[at] = self.merges[parts[at], parts[at + 1]][1]
+            parts[at] = new = merged[least]
             del parts[at + 1], ranks[at]
             if at < len(ranks):
-                ranks[at] = self._rank(parts[at], parts[at + 1])
+                ranks[at] = rank(new << 32 | parts[at + 1], NO_MERGE)
             if at:
-                ranks[at - 1] = self._rank(parts[at - 1], parts[at])
+                ranks[at - 1] = rank(parts[at - 1] << 32 | new, NO_MERGE)
         return tuple(parts)
 
     def _heap(self, raw: bytes) -> tuple[int, ...]:
@@ -84,11 +85,11 @@ class BytePairs(dict):
         queue = [q for q in queue if q[0] != NO_MERGE]
         heapq.heapify(queue)
         while queue:
-            _, i, left, right = heapq.heappop(queue)
+            least, i, left, right = heapq.heappop(queue)
             j = after[i]
             if parts[i] != left or j >= end or parts[j] != right:
                 continue
-            parts[i], parts[j], after[i] = self.merges[left, right][1], -1, after[j]
+            parts[i], parts[j], after[i] = self.merged[least], -1, after[j]
             if after[i] < end:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
@@ -157,6 +158,24 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids array<int>, text string")
 
 
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """Per input row doc_id, the ids of the whole text and the text decoded from them, in one pass.
+
+    The same as encode_texts and then decode_texts, with half the worker processes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def both(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = load_pairs(shared.value)
+        for part in parts:
+            for at in range(0, len(part), 64):
+                some = part.iloc[at: at + 64]
+                ids = [pairs.encode(t or "") for t in some["text"]]
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": ids, "text": [pairs.decode(i.tolist()) for i in ids]})
+
+    return docs.select("doc_id", "text").mapInPandas(both, "doc_id long, ids array<int>, text string")
+
+
 def vocabulary(path: str | None = None) -> str:
     """Content of a tokenizer's JSON file, by default the one in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -165,7 +184,7 @@ def vocabulary(path: str | None = None) -> str:
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Per input row doc_id, n_tokens, and checksums of the ids and of the text decoded from them."""
-    return decode_texts(encode_texts(docs, definition), definition).select(
+    return round_trip(docs, definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
