@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_run_dir
+from tessera.sources.tables import delete_path
 
 #: Rows that one task numbers at a time in running_total.
 ROWS_PER_BUCKET = 200_000
+#: Whether Spark removes a job's shuffle files as soon as the job is done.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, *spent: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps then start from files that survive lost executors, and a table
-    that is used several times is computed once.
+    that is used several times is computed once. The shuffle files of the write go with it, and so
+    do the tables in ``spent``: earlier results of this function that no later step reads.
     """
-    path = f"{new_run_dir(df.sparkSession, 'llm')}/{label}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'llm')}/{label}"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    for table in spent:
+        delete_path(spark, _FOLDERS.pop(table))
+    result = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[result] = path
+    return result
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, into: str,
@@ -72,7 +90,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         tied = spread.join(low, "a")
         edges = staged(tied.select(F.greatest("b", "low").alias("a"), F.least("b", "low").alias("b"))
                        .union(low.select("a", F.col("low").alias("b")))
-                       .where("a != b").distinct(), "edges")
+                       .where("a != b").distinct(), "edges", edges)
         last, state = state, _fingerprint(edges)
         if last == state:
             break

@@ -180,7 +180,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
         differ * (100 + threshold) <= total * (100 - threshold)).select("a", "b").distinct(), "close")
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     return staged(close.join(side("a", "grams"), "a").join(side("b", "grams"), "b").where(
-        both * 100 >= threshold * (total - both)).select("a", "b"), "links")
+        both * 100 >= threshold * (total - both)).select("a", "b"), "links", close)
 
 
 def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
@@ -203,10 +203,10 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
                       .withColumn("low", F.min("set_id").over(by_gram)).withColumn("high", F.max("set_id").over(by_gram))
                       .where("low < high").select("gram", "set_id", "at").distinct(), "postings")
     known = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
-    posted = staged(postings.join(known, "set_id"), "posted")
+    posted = staged(postings.join(known, "set_id"), "posted", postings)
     # Only postings with a candidate that passes the filters matter; one such candidate is enough here.
     matched = (F.col("one.gram") == F.col("two.gram")) & (F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold)
-    posted = staged(posted.alias("one").join(posted.alias("two"), matched, "left_semi"), "passed")
+    posted = staged(posted.alias("one").join(posted.alias("two"), matched, "left_semi"), "passed", posted)
     sets = _full_sets(docs, posted.select("doc_id").distinct())
 
     node = F.struct(F.xxhash64("gram", "set_id").alias("draw"), "set_id", "at", "n", "bits")
