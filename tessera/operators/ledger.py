@@ -67,16 +67,21 @@ def decide_votes(votes: DataFrame, required: int = 2) -> DataFrame:
 
     Only each branch's latest non-null vote counts, tallied across branches.
     """
+    return tally_votes(latest_votes(votes), required)
+
+
+def latest_votes(votes: DataFrame) -> DataFrame:
+    """(txn_id, branch, vote): each branch's latest non-null vote, null when it has none."""
     v = votes.withColumn("vote", norm_upper("vote"))
-    latest = (v.filter(F.col("vote").isNotNull())
-              .groupBy("txn_id", "branch")
-              .agg(F.max_by("vote", F.struct("voted_at", "vote_id")).alias("vote")))
-    tally = latest.groupBy("txn_id").agg(F.count_if(F.col("vote") == "COMMIT").alias("commits"),
-                                         F.count_if(F.col("vote") == "ABORT").alias("aborts"))
-    txns = votes.select("txn_id").distinct()
-    return decision_of(txns.join(tally, "txn_id", "left").select(
-        "txn_id", F.coalesce("commits", F.lit(0)).cast("long").alias("commits"),
-        F.coalesce("aborts", F.lit(0)).cast("long").alias("aborts")), required)
+    order = F.when(F.col("vote").isNotNull(), F.struct("voted_at", "vote_id"))
+    return v.groupBy("txn_id", "branch").agg(F.max_by("vote", order).alias("vote"))
+
+
+def tally_votes(latest: DataFrame, required: int = 2) -> DataFrame:
+    """Commits, aborts and the decision per transaction from one vote per branch."""
+    return decision_of(latest.groupBy("txn_id").agg(
+        F.count_if(F.col("vote") == "COMMIT").alias("commits"),
+        F.count_if(F.col("vote") == "ABORT").alias("aborts")), required)
 
 
 def decision_of(tally: DataFrame, required: int = 2) -> DataFrame:
@@ -113,6 +118,27 @@ def post_legs(accounts: DataFrame, legs: DataFrame) -> Posting:
     return Posting(new_accounts.select(*accounts.columns), new_legs, control)
 
 
+class Abort(NamedTuple):
+    legs: DataFrame
+    control: DataFrame
+
+
+def abort_legs(legs: DataFrame, refused: DataFrame) -> Abort:
+    """Mark the legs of the ``refused`` requests (request_id) ABORTED and their transactions ABORTADA.
+
+    Legs that are already COMMITTED stay so, no balance changes, and aborting
+    the result again changes nothing.
+    """
+    open_legs = F.coalesce(F.col("state") != "COMMITTED", F.lit(True))
+    gone = refused.select("request_id").distinct().withColumn("_refused", F.lit(True))
+    marked = (legs.join(gone, "request_id", "left")
+              .withColumn("state", F.when(F.col("_refused") & open_legs, "ABORTED").otherwise(F.col("state")))
+              .select(*legs.columns))
+    control = (marked.filter(F.col("state") == "ABORTED").select("request_id").distinct()
+               .withColumn("global_state", F.lit("ABORTADA")))
+    return Abort(marked, control)
+
+
 def signed_net(accounts: DataFrame, legs: DataFrame) -> DataFrame:
     """Net signed movement per account (credits positive); 0 when it has no leg."""
     per = (legs.filter(F.col("signed_amount").isNotNull())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +26,7 @@ def audit_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None
     doomed = (norm("status") == "draft") & (F.col("view_count") == 0)
     rows = audit.capture_edits(_t(spark, data_dir, "articles"), "content_id", "contents",
                                {"title": clean("title")}, doomed)
-    fresh = rows
-    if out_dir:
-        try:
-            logged = spark.read.schema(rows.schema).parquet(out)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-        else:
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("content_id", "operation", "old_values", "new_values")]
-            fresh = rows.alias("new").join(logged.alias("old"), same, "left_anti")
-    fresh.write.mode("append").parquet(out)
+    audit.log_once(rows, out, "content_id")
     return rows.select("table_name", "operation", "content_id", "old_values", "new_values")
 
 
@@ -79,6 +68,19 @@ SELECT * FROM (
 """
 
 
+def user_history_by_name(spark: SparkSession, data_dir: str, username: str = "user1", k: int = 50) -> DataFrame:
+    """The newest ``k`` log rows that carry exactly this username."""
+    log = _t(spark, data_dir, "audit_trail").filter(F.col("username") == username)
+    return audit.top_k(log, k).select("position", "audit_id", "user_id", "table_name", "operation", "logged_at")
+
+
+USER_HISTORY_BY_NAME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY logged_at DESC, audit_id DESC) AS INTEGER) AS position,
+       audit_id, user_id, table_name, operation, logged_at
+FROM audit_trail WHERE username = 'user1' ORDER BY logged_at DESC, audit_id DESC LIMIT 50
+"""
+
+
 def entity_history(spark: SparkSession, data_dir: str, table_name: str = "contents",
                    ids: list[int] | None = None, k: int = 50) -> DataFrame:
     """Newest log rows of the given records, matched on the id of either image."""

@@ -85,7 +85,7 @@ def content_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     (req.join(checked.filter(F.col("reason").isNotNull()), "content_id", "left_semi")
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     log = audit.inserts(contents, "content_id", "contents", F.col("author_id"))
-    log.write.mode("append").parquet(f"{out}/audit_log")
+    audit.log_once(log, f"{out}/audit_log", "content_id")
     return (checked.select("content_id", F.col("reason"))
             .join(contents.select("content_id", "slug", "status"), "content_id", "left")
             .select("content_id", F.col("reason").isNull().alias("accepted"), "reason", "slug",

@@ -177,6 +177,36 @@ FROM accounts a LEFT JOIN n ON n.acct = a.account_number
 """
 
 
+def abort_legs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Abort the journalled transfers that a side voted against; store legs and transaction states.
+
+    Every transfer that ``post_legs`` does not apply ends here. Returns its two legs.
+    """
+    out = out_dir or new_run_dir(spark, "abort_legs")
+    voted = prepared_legs(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "transfer_requests").distinct())
+    refused = voted.filter(F.col("state") == "ABORTED").select("request_id")
+    aborted = ledger.abort_legs(voted.withColumn("state", F.lit("PREPARED")), refused)
+    aborted.legs.write.mode("overwrite").parquet(f"{out}/legs")
+    aborted.control.write.mode("overwrite").parquet(f"{out}/control")
+    return (spark.read.parquet(f"{out}/legs").filter(F.col("state") == "ABORTED")
+            .join(spark.read.parquet(f"{out}/control"), "request_id")
+            .select("request_id", "leg", "account_number", F.col("state").alias("leg_state"),
+                    F.col("global_state").alias("transaction_state")))
+
+
+ABORT_LEGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM transfer_requests WHERE upper(trim(kind)) = 'TRANSFER'
+           AND from_account IS NOT NULL AND to_account IS NOT NULL),
+no AS (SELECT r.* FROM r LEFT JOIN accounts f ON f.account_number = r.from_account
+       LEFT JOIN accounts t ON t.account_number = r.to_account
+       WHERE NOT coalesce(t.account_number IS NOT NULL AND r.amount > 0 AND f.balance >= r.amount, false))
+SELECT request_id, 'DEBITO' AS leg, from_account AS account_number, 'ABORTED' AS leg_state,
+       'ABORTADA' AS transaction_state FROM no
+UNION ALL
+SELECT request_id, 'CREDITO', to_account, 'ABORTED', 'ABORTADA' FROM no
+"""
+
+
 def business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """``TXN-<yyyyMMddHHmmss>-<request_id>`` per request."""
     return ledger.business_ids(_t(spark, data_dir, "transfer_requests"), "TXN", "requested_at",

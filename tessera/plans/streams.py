@@ -7,10 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.ledger import latest_votes
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
 from tessera.streaming import audit, ingest, votes
 
+#: Input files that one batch of a stream takes, at most.
+FILES_PER_BATCH = 1000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -18,7 +22,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(jpath))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet folder as a stream with the table's declared schema.
 
     A table stored as one file is watched through its folder, filtered to its name.
@@ -41,11 +45,11 @@ def stream_vote_decisions(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Decide transactions as votes arrive; the result is each transaction's latest decision."""
     out = out_dir or new_run_dir(spark, "stream_vote_decisions")
     src = read_stream(spark, source or table_path(data_dir, "branch_votes"), "branch_votes")
-    q = (votes.tally_stream(src, required).writeStream.format("parquet")
-         .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-         .trigger(availableNow=True).start(f"{out}/tallies"))
+    q = (latest_votes(src).writeStream.foreachBatch(votes.store_votes(f"{out}/votes"))
+         .option("checkpointLocation", f"{out}/_checkpoint").outputMode("update")
+         .trigger(availableNow=True).start())
     _run(q)
-    return votes.current_decisions(spark.read.parquet(f"{out}/tallies"))
+    return votes.current_decisions(spark.read.schema(votes.VOTE_SCHEMA).parquet(f"{out}/votes"), required)
 
 
 def stream_partitioned_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -65,8 +69,9 @@ def stream_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Append audit images of order lines as they arrive; repeats that change nothing emit nothing."""
     out = out_dir or new_run_dir(spark, "stream_audit")
     src = read_stream(spark, source or table_path(data_dir, "order_lines"), "order_lines")
-    q = (audit.audit_stream(src, "line_id", "loaded_at").writeStream.format("parquet")
-         .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-         .trigger(availableNow=True).start(f"{out}/audit_log"))
+    q = (src.writeStream.foreachBatch(audit.append_changes(f"{out}/audit_log", "line_id", "loaded_at"))
+         .option("checkpointLocation", f"{out}/_checkpoint")
+         .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/audit_log")
+    return (spark.read.schema(audit.log_schema("line_id")).parquet(f"{out}/audit_log")
+            .select("line_id", "operation", "old_values", "new_values"))

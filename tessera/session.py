@@ -16,7 +16,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     """A session with the settings every job here assumes.
 
     Time zone UTC (business timestamps carry no zone), ANSI mode on, adaptive
-    execution with partition coalescing and skew-join splitting, and no UI server.
+    execution with partition coalescing and skew-join splitting, streaming state on
+    disk, checkpoints removed once unused, and no UI server.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,7 +30,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

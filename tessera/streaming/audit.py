@@ -1,47 +1,44 @@
 """Audit images emitted as keyed rows arrive on a stream.
 
-State per key is the JSON image last seen. The first arrival of a key emits
-an INSERT with that image; a later arrival whose image differs emits an UPDATE
-with both images; an exact repeat emits nothing. Images are built in the JVM
-(``to_json``) before the stateful step, which then only compares strings.
+The log itself tells which image of a key came last. The first arrival of a
+key gives an INSERT with its image; a later arrival whose image differs gives an
+UPDATE with both images; an exact repeat gives nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators.audit import image
 
-AUDIT_SCHEMA = "key long, operation string, old_values string, new_values string"
-
-
-def _emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last = state.get[0] if state.exists else None
-    ops, olds, news = [], [], []
-    for pdf in batches:
-        for img in pdf.sort_values(["_at", "_img"], kind="stable")["_img"]:
-            if img == last:
-                continue
-            ops.append("INSERT" if last is None else "UPDATE")
-            olds.append(last)
-            news.append(img)
-            last = img
-    state.update((last,))
-    if ops:
-        yield pd.DataFrame({"key": [key[0]] * len(ops), "operation": ops, "old_values": olds,
-                            "new_values": news})
-
-
-def audit_stream(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Streaming audit rows for ``rows`` keyed by ``key``, in ``order`` within a batch."""
-    imgs = rows.select(F.col(key).alias("_key"), F.col(order).alias("_at"),
-                       image(rows.columns).alias("_img"))
-    return (imgs.groupBy("_key").applyInPandasWithState(
-        _emit, outputStructType=AUDIT_SCHEMA, stateStructType="image string",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-        .withColumnRenamed("key", key))
+
+def log_schema(key: str) -> str:
+    return f"{key} long, operation string, old_values string, new_values string, arrived timestamp_ntz, batch long"
+
+
+def changes(rows: DataFrame, logged: DataFrame | None, key: str, order: str) -> DataFrame:
+    """Log entries for ``rows``, in ``order`` per key, after the entries already ``logged``."""
+    arrived = rows.select(key, F.col(order).cast("timestamp_ntz").alias("arrived"), image(rows.columns).alias("new_values"))
+    images = arrived.withColumn("fresh", F.lit(True))
+    if logged is not None:
+        keys = arrived.select(F.col(key).alias("_key")).distinct()
+        last = (logged.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi").groupBy(key)
+                .agg(F.max_by("new_values", F.struct("batch", "arrived", "new_values")).alias("new_values")))
+        images = images.unionByName(last.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
+    before = F.lag("new_values").over(Window.partitionBy(key).orderBy("fresh", "arrived", "new_values"))
+    return (images.withColumn("old_values", before)
+            .filter(F.col("fresh") & ~F.col("new_values").eqNullSafe(F.col("old_values")))
+            .select(key, F.when(F.col("old_values").isNull(), "INSERT").otherwise("UPDATE").alias("operation"),
+                    "old_values", "new_values", "arrived"))
+
+
+def append_changes(folder: str, key: str, order: str):
+    """A batch sink that logs changes; a batch that is repeated after a stop replaces itself."""
+    def append(rows: DataFrame, batch: int) -> None:
+        logged = None
+        if batch:
+            log = rows.sparkSession.read.schema(log_schema(key)).parquet(folder)
+            logged = log.filter(F.col("batch") < batch)
+        changes(rows, logged, key, order).write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+    return append

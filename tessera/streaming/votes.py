@@ -1,62 +1,29 @@
 """Transaction decisions kept up to date as branch votes arrive.
 
-State per transaction is each branch's latest non-null vote (by voted_at, then
-vote_id), so late votes still count by their own time and arrival order does
-not matter. Every batch appends the new tally of each transaction it touched,
-numbered by how many votes the transaction has seen; the newest row per
-transaction is its current decision.
+Spark's own state holds each branch's latest non-null vote (by voted_at, then
+vote_id), so late votes count by their own time and arrival order does not
+matter. Every batch stores the branches whose votes it touched; the newest
+row of each branch counts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tessera.functions.text import norm_upper
-
-TALLY_SCHEMA = "txn_id string, seen long, commits long, aborts long, decision string"
-
-
-def _decider(required: int):
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest, seen = ({}, 0)
-        if state.exists:
-            raw, seen = state.get
-            latest = json.loads(raw)
-        for pdf in batches:
-            seen += len(pdf)
-            pdf = pdf[pdf["vote"].notna()]
-            for branch, voted_at, vote_id, vote in zip(pdf["branch"], pdf["voted_at"],
-                                                       pdf["vote_id"], pdf["vote"]):
-                rank = [pd.Timestamp(voted_at).isoformat(), int(vote_id)]
-                held = latest.get(branch)
-                if held is None or rank > held[:2]:
-                    latest[branch] = rank + [vote]
-        state.update((json.dumps(latest), seen))
-        commits = sum(1 for v in latest.values() if v[2] == "COMMIT")
-        aborts = sum(1 for v in latest.values() if v[2] == "ABORT")
-        decision = "COMMIT" if commits >= required else "ABORT" if aborts > 0 else "WAITING"
-        yield pd.DataFrame({"txn_id": [key[0]], "seen": [seen], "commits": [commits],
-                            "aborts": [aborts], "decision": [decision]})
-    return decide
-
-
-def tally_stream(votes: DataFrame, required: int = 2) -> DataFrame:
-    """Streaming tallies: one appended row per transaction touched by a batch."""
-    v = votes.select("txn_id", "branch", "voted_at", "vote_id", norm_upper("vote").alias("vote"))
-    return v.groupBy("txn_id").applyInPandasWithState(
-        _decider(required), outputStructType=TALLY_SCHEMA,
-        stateStructType="latest string, seen long", outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def current_decisions(tallies: DataFrame) -> DataFrame:
-    """The newest tally row of each transaction."""
-    newest = F.row_number().over(Window.partitionBy("txn_id").orderBy(F.col("seen").desc()))
-    return (tallies.withColumn("_n", newest).filter("_n = 1")
-            .select("txn_id", "commits", "aborts", "decision"))
+
+from tessera.operators.ledger import tally_votes
+
+VOTE_SCHEMA = "txn_id string, branch string, vote string, batch long"
+
+
+def store_votes(folder: str):
+    """A batch sink for latest votes; a batch that is repeated after a stop replaces itself."""
+    def store(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+    return store
+
+
+def current_decisions(stored: DataFrame, required: int = 2) -> DataFrame:
+    """The decision of each transaction from the stored votes."""
+    newest = stored.groupBy("txn_id", "branch").agg(F.max_by("vote", "batch").alias("vote"))
+    return tally_votes(newest, required)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tessera.plans import audit as a
 from tessera.plans import streams
+from tessera.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 CASES = [
     (a.search_audit, a.SEARCH_AUDIT_SQL),
     (a.user_history, a.USER_HISTORY_SQL),
+    (a.user_history_by_name, a.USER_HISTORY_BY_NAME_SQL),
     (a.entity_history, a.ENTITY_HISTORY_SQL),
     (a.recent_changes, a.RECENT_CHANGES_SQL),
     (a.change_counts, a.CHANGE_COUNTS_SQL),
@@ -90,3 +92,19 @@ def test_capture_logs_a_change_once(spark, sf01, tmp_path):
     assert "Join" not in first._jdf.queryExecution().toString()
     again = a.audit_capture(spark, sf01, str(tmp_path / "log"))
     assert again.count() == first.count() == spark.read.parquet(str(tmp_path / "log" / "audit_log")).count()
+
+
+def test_stream_audit_logs_updates_across_and_within_batches(spark, tmp_path):
+    """Order lines made up for the test: one changes within a batch, one in a later batch."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    lines = spark.createDataFrame([], SCHEMAS["order_lines"])
+    def arrive(*rows):
+        made = spark.createDataFrame(rows, "line_id long, quantity int, at string").select(
+            "line_id", "quantity", F.col("at").cast("timestamp_ntz").alias("loaded_at"))
+        lines.unionByName(made, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(src)
+        log = streams.stream_audit(spark, str(tmp_path), out, source=src)
+        return sorted((r.line_id, r.operation, r.old_values is None) for r in log.collect())
+    first = arrive((1, 5, "2024-01-01"), (1, 6, "2024-01-02"), (2, 1, "2024-01-01"))
+    assert first == [(1, "INSERT", True), (1, "UPDATE", False), (2, "INSERT", True)]
+    second = arrive((1, 6, "2024-01-02"), (2, 3, "2024-01-03"))
+    assert second == sorted(first + [(2, "UPDATE", False)])

@@ -79,6 +79,8 @@ def test_ingest(spark, sf01, tmp_path):
     assert {r.reason for r in rows if not r.accepted} <= {"forbidden", "invalid"}
     log = spark.read.parquet(f"{out}/audit_log")
     assert log.count() == len(ok) and log.filter("operation != 'INSERT'").count() == 0
+    c.content_ingest(spark, sf01, out).collect()
+    assert spark.read.parquet(f"{out}/audit_log").count() == len(ok)
 
 
 def test_edits(spark, sf01, tmp_path):

@@ -17,6 +17,7 @@ CASES = [
     (L.decide_votes, L.DECIDE_VOTES_SQL),
     (L.signed_net, L.SIGNED_NET_SQL),
     (L.post_legs, L.POST_LEGS_SQL),
+    (L.abort_legs, L.ABORT_LEGS_SQL),
     (L.business_ids, L.BUSINESS_IDS_SQL),
     (L.elapsed_ms, L.ELAPSED_MS_SQL),
 ]
@@ -195,3 +196,14 @@ def test_streams_resume_without_repeats(spark, sf01, tmp_path):
     from tessera.plans import layout
     exp = layout.sales_partitioned_write(spark, sf01)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_abort_leaves_committed_legs(spark):
+    """Journal rows made up for the test."""
+    legs = spark.createDataFrame([(1, "PREPARED"), (1, "COMMITTED"), (2, "PREPARED")], "request_id long, state string")
+    refused = spark.createDataFrame([(1,)], "request_id long")
+    once = L.ledger.abort_legs(legs, refused)
+    twice = L.ledger.abort_legs(once.legs, refused)
+    want = [(1, "ABORTED"), (1, "COMMITTED"), (2, "PREPARED")]
+    assert sorted(map(tuple, once.legs.collect())) == sorted(map(tuple, twice.legs.collect())) == want
+    assert [tuple(r) for r in twice.control.collect()] == [(1, "ABORTADA")]
