@@ -22,9 +22,16 @@ from tessera.operators.ordering import prefix_sums
 
 
 def _resolve_family(pdf: pd.DataFrame) -> pd.DataFrame:
-    """First free candidate per row, rows already in arrival order."""
+    return _first_free(pdf, set())
+
+
+def _resolve_beside(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    return _first_free(wanted, set(held["_slug"]))
+
+
+def _first_free(pdf: pd.DataFrame, taken: set[str]) -> pd.DataFrame:
+    """First free candidate per row in arrival order, beside the slugs already ``taken``."""
     pdf = pdf.sort_values(["_o1", "_o2"], kind="stable")
-    taken: set[str] = set()
     next_k: dict[str, int] = {}
     out = []
     for base in pdf["_base"]:
@@ -62,6 +69,39 @@ def unique_slugs(rows: DataFrame, id_col: str, base: Column, order: list[str]) -
     return simple.unionByName(mixed).withColumnRenamed("_id", id_col)
 
 
+def free_slugs(rows: DataFrame, held: DataFrame, order: list[str]) -> DataFrame:
+    """(content_id, slug) for retitled ``rows``: the first slug that no row of ``held`` has.
+
+    Only families with a retitled row are read, each by one task.
+    """
+    o1, o2 = order
+    wanted = (rows.select(F.col("content_id").alias("_id"), slug("title").alias("_base"),
+                          F.col(o1).alias("_o1"), F.col(o2).alias("_o2"))
+              .withColumn("_family", slug_family("_base")))
+    near = (held.select(F.col("slug").alias("_slug"), slug_family("slug").alias("_family"))
+            .join(wanted.select("_family").distinct(), "_family", "left_semi"))
+    return (wanted.groupBy("_family").cogroup(near.groupBy("_family"))
+            .applyInPandas(_resolve_beside, "_id long, slug string").withColumnRenamed("_id", "content_id"))
+
+
+def apply_patches(contents: DataFrame, patches: DataFrame, fields: list[str], order: list[str]) -> DataFrame:
+    """``contents`` after partial edits: patches (content_id, logged_at, audit_id and ``fields``).
+
+    A null field changes nothing; of several values the newest wins. ``fields`` holds the title.
+    A title that gives another slug gets a free one; all other slugs stay. Every patch
+    stamps updated_at.
+    """
+    newest = F.struct("logged_at", "audit_id")
+    per = patches.groupBy("content_id").agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), newest)).alias(f"_{f}") for f in fields],
+        F.max("logged_at").alias("_updated_at"))
+    edited = [F.coalesce(f"_{c}", c).alias(c) if c in [*fields, "updated_at"] else F.col(c) for c in contents.columns]
+    renamed = ~slug(F.coalesce("_title", "title")).eqNullSafe(slug("title"))
+    patched = contents.join(per, "content_id", "left").select(*edited, renamed.alias("_renamed")).checkpoint()
+    kept, moved = (patched.filter(c).drop("_renamed") for c in (~F.col("_renamed"), F.col("_renamed")))
+    return kept.unionByName(moved.drop("slug").join(free_slugs(moved, kept, order), "content_id"))
+
+
 def tag_links(contents: DataFrame) -> DataFrame:
     """(content_id, tag_slug, tag_name) from the tag lists, names by first spelling.
 

@@ -211,29 +211,23 @@ def _logged_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the logged content updates as partial edits of the articles.
 
-    Each authorized edit (owner or Content:Update) supplies a title when its
-    image names a non-empty one; the newest such title wins, regenerates the
-    slug (unique over all articles), and every authorized edit stamps
-    updated_at. Stores the edited contents; returns one row per article edited.
+    Each authorized edit (owner or Content:Update) supplies the title and body that
+    its image names and that are not blank, and its tag list. The newest value of each wins.
+    Only retitled articles get another slug. Stores the edited contents; returns one row
+    per article edited.
     """
     out = out_dir or new_run_dir(spark, "patch_contents")
     articles = _t(spark, data_dir, "articles")
     edits = access.owner_or_permission(_logged_edits(spark, data_dir), articles,
                                        _t(spark, data_dir, "app_users"), "Content:Update")
-    title = F.get_json_object("new_values", "$.title")
-    per = (edits.filter("allowed")
-           .withColumn("_title", F.when(~is_blank(title), title))
-           .groupBy("content_id")
-           .agg(F.max_by("_title", F.when(F.col("_title").isNotNull(),
-                                           F.struct("logged_at", "audit_id"))).alias("new_title"),
-                F.max("logged_at").alias("stamp")))
-    patched = (articles.join(per, "content_id", "left")
-               .withColumn("title", F.coalesce("new_title", "title"))
-               .withColumn("updated_at", F.coalesce("stamp", "updated_at")))
-    slugs = content.unique_slugs(patched, "content_id", slug("title"), ARRIVAL)
-    result = patched.join(slugs, "content_id", "left").drop("new_title", "stamp")
-    result.write.mode("overwrite").parquet(out)
-    return (spark.read.parquet(out).join(per.select("content_id"), "content_id", "left_semi")
+    title, body, tags = (F.get_json_object("new_values", f"$.{f}") for f in ("title", "body", "tags"))
+    patches = edits.filter("allowed").select(
+        "content_id", "logged_at", "audit_id", F.when(~is_blank(title), title).alias("title"),
+        F.when(~is_blank(body), body).alias("body"), F.from_json(tags, "array<string>").alias("tags"))
+    slugs = content.unique_slugs(articles, "content_id", slug("title"), ARRIVAL)
+    stored = articles.join(slugs, "content_id", "left")
+    content.apply_patches(stored, patches, ["title", "body", "tags"], ARRIVAL).write.mode("overwrite").parquet(out)
+    return (spark.read.parquet(out).join(patches.select("content_id"), "content_id", "left_semi")
             .select("content_id", "title", "slug", "updated_at"))
 
 

@@ -83,6 +83,25 @@ def test_ingest(spark, sf01, tmp_path):
     assert spark.read.parquet(f"{out}/audit_log").count() == len(ok)
 
 
+def test_patches_change_only_what_they_name(spark):
+    """Articles and patches made up for the test."""
+    t = [dt.datetime(2024, 1, d) for d in range(1, 10)]
+    stored = spark.createDataFrame(
+        [(1, "a", "x", "s1", ["p"], "a", t[0], t[0]), (2, "a", "y", None, ["q"], "a-1", t[1], t[1]),
+         (3, "b", "z", None, None, "b", t[2], t[2]), (4, "c", "w", None, None, "c", t[3], t[3])],
+        "content_id long, title string, body string, summary string, tags array<string>, slug string, "
+        "created_at timestamp_ntz, updated_at timestamp_ntz")
+    patches = spark.createDataFrame(
+        [(1, t[4], 1, "new", None, None, None), (3, t[5], 2, "A", "old", "s3", []), (3, t[6], 3, None, "later", None, None),
+         (4, t[7], 4, "C", None, "s4", ["r"])],
+        "content_id long, logged_at timestamp_ntz, audit_id long, title string, body string, summary string, tags array<string>")
+    got = ops.apply_patches(stored, patches, ["title", "body", "summary", "tags"], ["created_at", "content_id"])
+    fields = ("content_id", "title", "body", "summary", "tags", "slug", "updated_at")
+    assert sorted(tuple(r[f] for f in fields) for r in got.collect()) == [
+        (1, "new", "x", "s1", ["p"], "new", t[4]), (2, "a", "y", None, ["q"], "a-1", t[1]),
+        (3, "A", "later", "s3", [], "a", t[6]), (4, "C", "w", "s4", ["r"], "c", t[7])]
+
+
 def test_edits(spark, sf01, tmp_path):
     p = c.patch_contents(spark, sf01, str(tmp_path / "p"))
     assert p.count() > 0
