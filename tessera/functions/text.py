@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +55,16 @@ def slug_family(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(col, r"(-[0-9]+)+$", "")
+
+
+def search_words(c: Column | str) -> Column:
+    """All words of a text in the form that search compares: lower case, without accents.
+
+    A word is a longest run of letters and decimal digits. Null gives no words.
+    """
+    @F.pandas_udf("string")
+    def decompose(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: t.lower() if t.isascii() else unicodedata.normalize("NFD", t.lower()), na_action="ignore")
+
+    col = F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
+    return F.regexp_extract_all(F.regexp_replace(decompose(col), r"\p{M}+", ""), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))

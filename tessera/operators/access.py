@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
-from tessera.functions.text import is_blank, norm
+from tessera.functions.text import is_blank, norm, norm_upper
 from tessera.operators.sequential import ChunkStarts, fixed_point
 
 RESOURCES = ["User", "Content", "Role"]
@@ -172,6 +172,54 @@ def create_roles(spark: SparkSession, requests: DataFrame, existing: list[str])
             .drop("_seq", "_first"))
 
 
+class RoleState(NamedTuple):
+    roles: DataFrame       # role, permission: all roles with their grants; null for a role without any
+    before: DataFrame      # user_id, role at the start
+    links: DataFrame       # user_id, role after the last request
+    refused: DataFrame     # requests that changed nothing
+
+
+def process_requests(users: DataFrame, requests: DataFrame) -> RoleState:
+    """Apply CREATE, ASSIGN and REVOKE requests as if one at a time, by (requested_at, request_id).
+
+    No request needs the whole history. The first CREATE of a new name makes the role. After
+    that, what a user holds depends only on the last request for the same user and role.
+    """
+    spark = users.sparkSession
+    asked = requests.withColumn("_action", norm_upper("action")).withColumn("_at", F.struct("requested_at", "request_id"))
+    creates = asked.filter((F.col("_action") == "CREATE") & F.col("role").isNotNull() & ~F.col("role").isin(*SEEDED_ROLES))
+    made = creates.groupBy("role").agg(F.min(F.struct("_at", "permissions")).alias("_first")).select(
+        "role", F.col("_first._at").alias("_made"), "_first.permissions")
+    catalog = [f"{r}:{a}" for r in RESOURCES for a in CRUD] + [":".join(p) for p in EXTRA_PERMISSIONS]
+    valid = F.array_intersect("permissions", F.array(*[F.lit(p) for p in catalog]))
+    roles = grants(spark).unionByName(made.select("role", F.explode_outer(valid).alias("permission")))
+
+    before = user_roles(users).filter(F.col("role").isin(*SEEDED_ROLES))
+    known = (asked.filter(F.col("_action").isin("ASSIGN", "REVOKE"))
+             .join(users.select("user_id").distinct(), "user_id", "left_semi")
+             .join(made.select("role", "_made"), "role", "left")
+             .filter(F.col("role").isin(*SEEDED_ROLES) | (F.col("_made") < F.col("_at")))
+             .join(before.withColumn("_held", F.lit(True)), ["user_id", "role"], "left"))
+    gives = F.col("_action") == "ASSIGN"
+    holds = F.coalesce(F.lag(gives).over(Window.partitionBy("user_id", "role").orderBy("_at")), "_held", F.lit(False))
+    changes = known.withColumn("_applied", gives != holds).filter("_applied")
+    last = known.groupBy("user_id", "role").agg(F.max_by(gives, "_at").alias("_holds"))
+    links = (before.join(last, ["user_id", "role"], "left_anti")
+             .unionByName(last.filter("_holds").select("user_id", "role")))
+    applied = changes.select("request_id").unionByName(made.select("_made.request_id"))
+    refused = requests.join(applied, "request_id", "left_anti")
+    return RoleState(roles, before, links, refused)
+
+
+def permission_changes(state: RoleState) -> DataFrame:
+    """(user_id, permission, change): what users hold only after the requests (gained) or only before (lost)."""
+    had, has = (links.join(state.roles.filter(F.col("permission").isNotNull()), "role").select("user_id", "permission").distinct()
+                for links in (state.before, state.links))
+    both = ["user_id", "permission"]
+    return (has.join(had, both, "left_anti").withColumn("change", F.lit("gained"))
+            .unionByName(had.join(has, both, "left_anti").withColumn("change", F.lit("lost"))))
+
+
 # --- bulk registration ------------------------------------------------------------------------------
 
 class Registration(NamedTuple):

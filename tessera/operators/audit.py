@@ -132,3 +132,22 @@ def change_counts(log: DataFrame) -> DataFrame:
         F.count_if(F.col("operation") == "INSERT").alias("inserts"),
         F.count_if(F.col("operation") == "UPDATE").alias("updates"),
         F.count_if(F.col("operation") == "DELETE").alias("deletes"))
+
+
+def versions(log: DataFrame, table_name: str, fields: list[str]) -> DataFrame:
+    """Version history of a table's records: record_id, version, audit_id, ``fields``, valid_from, valid_to.
+
+    Every entry with a new image is a version, numbered from 1 per record. It is in force until the
+    record's next entry, which may be a deletion. Entries without an integer id are skipped.
+    """
+    by_time = Window.partitionBy("record_id").orderBy("logged_at", "audit_id")
+    key = F.when(F.col("new_values").isNull(), record_id("old_values")).otherwise(record_id("new_values"))
+    entries = (log.filter(F.col("table_name") == table_name)
+               .select("audit_id", "logged_at", key.alias("record_id"), F.col("new_values").isNotNull().alias("_kept"),
+                       *[F.get_json_object("new_values", f"$.{f}").alias(f) for f in fields])
+               .filter(F.col("record_id").isNotNull()))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (entries.withColumn("version", F.count_if("_kept").over(so_far).cast("int"))
+            .withColumn("valid_to", F.lead("logged_at").over(by_time))
+            .filter("_kept")
+            .select("record_id", "version", "audit_id", *fields, F.col("logged_at").alias("valid_from"), "valid_to"))

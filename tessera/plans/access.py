@@ -252,3 +252,17 @@ def revoke_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     change = access.revoke_roles(links, redundant.unionByName(stale).distinct())
     change.links.write.mode("overwrite").parquet(f"{out}/user_roles")
     return change.report.select("user_id", "role", "removed")
+
+
+def process_role_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the queued role requests and report each permission that a user gained or lost.
+
+    Stores the roles with their permissions, the user role links and the refused requests.
+    """
+    out = out_dir or new_run_dir(spark, "process_role_requests")
+    state = access.process_requests(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "role_requests"))
+    stored = {}
+    for name in ("roles", "links", "refused"):
+        getattr(state, name).write.mode("overwrite").parquet(f"{out}/{name}")
+        stored[name] = spark.read.parquet(f"{out}/{name}")
+    return access.permission_changes(state._replace(**stored))

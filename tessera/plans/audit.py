@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import clean, norm
 from tessera.operators import audit
 from tessera.session import new_run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_csv, read_table, write_csv
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -137,3 +137,40 @@ LATEST_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY logged_at DESC, audit_id DESC) AS INTEGER) AS position,
        audit_id, logged_at FROM audit_trail ORDER BY logged_at DESC, audit_id DESC LIMIT 20
 """
+
+
+def content_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each version of every article said, and from when to when it was in force; stored as a table."""
+    out = f"{out_dir or new_run_dir(spark, 'content_versions')}/versions"
+    rows = audit.versions(_t(spark, data_dir, "audit_trail"), "contents", ["title", "status"])
+    rows.withColumnRenamed("record_id", "content_id").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+CONTENT_VERSIONS_SQL = """
+WITH e AS (SELECT *, TRY_CAST(json_extract_string(TRY_CAST(coalesce(new_values, old_values) AS JSON), '$.id') AS BIGINT)
+                     AS content_id
+           FROM audit_trail WHERE table_name = 'contents'),
+v AS (SELECT content_id, CAST(count(new_values) OVER so_far AS INTEGER) AS version, audit_id,
+             json_extract_string(new_values, '$.title') AS title, json_extract_string(new_values, '$.status') AS status,
+             logged_at AS valid_from,
+             lead(logged_at) OVER (PARTITION BY content_id ORDER BY logged_at, audit_id) AS valid_to, new_values
+      FROM e WHERE content_id IS NOT NULL
+      WINDOW so_far AS (PARTITION BY content_id ORDER BY logged_at, audit_id ROWS UNBOUNDED PRECEDING))
+SELECT * EXCLUDE (new_values) FROM v WHERE new_values IS NOT NULL
+"""
+
+
+def export_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole audit log as CSV files with a header, newest entries first.
+
+    Record images hold password hashes, so they are left out. Returns what the files hold.
+    """
+    out = f"{out_dir or new_run_dir(spark, 'export_audit')}/audit_csv"
+    rows = _t(spark, data_dir, "audit_trail").select(
+        "audit_id", "table_name", "operation", "username", "logged_at", "ip_address")
+    write_csv(rows.orderBy(F.desc("logged_at"), F.desc("audit_id")), out)
+    return read_csv(spark, out, rows.schema)
+
+
+EXPORT_AUDIT_SQL = "SELECT audit_id, table_name, operation, username, logged_at, ip_address FROM audit_trail"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean, is_blank, norm, slug
+from tessera.functions.text import clean, is_blank, norm, search_words, slug
 from tessera.operators import access, audit, content
 from tessera.operators.access import record_id
 from tessera.operators.ordering import sequence_numbers
@@ -278,3 +278,26 @@ def replace_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     change.links.write.mode("overwrite").parquet(f"{out}/content_tags")
     change.tags.write.mode("overwrite").parquet(f"{out}/tags")
     return spark.read.parquet(f"{out}/content_tags")
+
+
+def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each word stands in the title, summary and body of each article.
+
+    Stored in order of the words, so a lookup reads the few files and row groups that hold its word.
+    """
+    out = f"{out_dir or new_run_dir(spark, 'search_index')}/terms"
+    # A line break keeps words of two fields apart.
+    text = F.concat_ws("\n", "title", "summary", "body")
+    (_t(spark, data_dir, "articles").select("content_id", F.explode(search_words(text)).alias("term"))
+     .groupBy("term", "content_id").agg(F.count("*").alias("occurrences"))
+     .repartitionByRange("term", "content_id").sortWithinPartitions("term", "content_id")
+     .write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)
+
+
+SEARCH_INDEX_SQL = r"""
+SELECT term, content_id, count(*) AS occurrences
+FROM (SELECT content_id, unnest(regexp_extract_all(strip_accents(lower(concat_ws(chr(10), title, summary, body))),
+                                                   '[\p{L}\p{Nd}]+')) AS term FROM articles)
+GROUP BY ALL
+"""

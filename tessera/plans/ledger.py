@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import fulfilment, ledger, saga
+from tessera.functions.text import norm_upper
+from tessera.operators import changes, fulfilment, ledger, saga
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -291,3 +292,20 @@ def fulfil_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     (orders.join(result.filter(~F.col("accepted")), "order_id", "left_semi")
      .write.mode("overwrite").parquet(f"{out}/rejected_orders"))
     return result
+
+
+def surviving_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance changes of logged transactions that no rollback undoes.
+
+    A transaction ends at its first COMMIT or ROLLBACK, and later rows are ignored. Open ones
+    keep their changes. A savepoint without a name counts for nothing.
+    """
+    by_time = Window.partitionBy("txn_id").orderBy("logged_at", "log_id")
+    log = (read_table(spark, data_dir, "transaction_log")
+           .withColumn("kind", F.translate(norm_upper("action"), " ", "_"))
+           .withColumn("seq", F.row_number().over(by_time).cast("long")))
+    ends = F.min(F.when(F.col("kind").isin("COMMIT", "ROLLBACK"), F.col("seq"))).over(Window.partitionBy("txn_id"))
+    valid = ~F.col("kind").isin("SAVEPOINT", "ROLLBACK_TO") | F.col("savepoint").isNotNull()
+    running = log.withColumn("_end", ends).filter((F.col("_end").isNull() | (F.col("seq") <= F.col("_end"))) & valid)
+    return changes.surviving_changes(running, ["txn_id"], name="savepoint").select(
+        "txn_id", "log_id", "account_number", "amount")

@@ -56,6 +56,10 @@ SCHEMAS: dict[str, T.StructType] = {
                                         ("address", _struct(("street", _S), ("number", _S),
                                                             ("city", _S),
                                                             ("postal_code", _S)))))),
+    "transaction_log": _struct(("log_id", _L), ("txn_id", _L), ("logged_at", _TS), ("action", _S),
+                               ("savepoint", _S), ("account_number", _S), ("amount", _dec(15))),
+    "role_requests": _struct(("request_id", _L), ("requested_at", _TS), ("action", _S), ("user_id", _L),
+                             ("role", _S), ("permissions", T.ArrayType(_S))),
 }
 
 
@@ -88,6 +92,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+# Quotes are doubled, white space and line breaks kept, times written to the microsecond. A null is an
+# empty field and an empty text a quoted one.
+_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**_CSV).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what write_csv wrote, value for value."""
+    # The reader turns an empty field into nullValue, which must differ from an empty text.
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue="\u0000").csv(path)
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Remove a folder that a job of this process wrote; refuses any other path."""
     if not owns(path):

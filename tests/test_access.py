@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
+from tessera.operators import access as ops
 from tessera.plans import access as a
 from tests.oracle import assert_same
 
@@ -88,3 +89,35 @@ def test_role_changes(spark, sf01, tmp_path):
     both = spark.read.parquet(f"{sf01}/app_users.parquet").filter(
         F.array_contains("roles", "Editor") & F.array_contains("roles", "Author")).count()
     assert r.filter("role = 'Author' and removed").count() == both
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_role_requests_equal_a_serial_run(spark, data_root, folder, tmp_path):
+    d = f"{data_root}/{folder}"
+    grants = {role: set() for role in ops.SEEDED_ROLES}
+    for role, resource, action in ops.grant_rows():
+        grants[role].add(f"{resource}:{action}")
+    valid = grants["Administrator"]
+    held = {u: {r for r in roles or [] if r in grants} for u, roles in duckdb.sql(
+        f"SELECT user_id, roles FROM '{d}/app_users.parquet'").fetchall()}
+    rights = lambda: {(u, p) for u, roles in held.items() for r in roles for p in grants[r]}
+    before, refused = rights(), set()
+    for request, action, user, role, permissions in duckdb.sql(
+            f"SELECT request_id, upper(trim(action)), user_id, role, permissions FROM '{d}/role_requests.parquet' "
+            "ORDER BY requested_at, request_id").fetchall():
+        if action == "CREATE" and role is not None and role not in grants:
+            grants[role] = valid & set(permissions or [])
+        elif action == "ASSIGN" and user in held and role in grants and role not in held[user]:
+            held[user].add(role)
+        elif action == "REVOKE" and role in held.get(user, ()):
+            held[user].remove(role)
+        else:
+            refused.add(request)
+    after = rights()
+    want = {(*x, "gained") for x in after - before} | {(*x, "lost") for x in before - after}
+    got = [tuple(r) for r in a.process_role_requests(spark, d, str(tmp_path)).collect()]
+    assert len(got) == len(want) and set(got) == want
+    stored = lambda name: [tuple(r) for r in spark.read.parquet(str(tmp_path / name)).collect()]
+    assert set(stored("links")) == {(u, r) for u, roles in held.items() for r in roles}
+    assert {r[0] for r in stored("refused")} == refused
+    assert {r[0] for r in stored("roles")} == set(grants)

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 import duckdb
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import audit as a
 from tessera.plans import streams
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, read_csv, write_csv
 from tests.oracle import assert_same
 
 CASES = [
@@ -17,6 +18,8 @@ CASES = [
     (a.recent_changes, a.RECENT_CHANGES_SQL),
     (a.change_counts, a.CHANGE_COUNTS_SQL),
     (a.latest_rows, a.LATEST_ROWS_SQL),
+    (a.content_versions, a.CONTENT_VERSIONS_SQL),
+    (a.export_audit, a.EXPORT_AUDIT_SQL),
 ]
 
 
@@ -108,3 +111,13 @@ def test_stream_audit_logs_updates_across_and_within_batches(spark, tmp_path):
     assert first == [(1, "INSERT", True), (1, "UPDATE", False), (2, "INSERT", True)]
     second = arrive((1, 6, "2024-01-02"), (2, 3, "2024-01-03"))
     assert second == sorted(first + [(2, "UPDATE", False)])
+
+
+def test_csv_keeps_every_value(spark, tmp_path):
+    texts = [None, "", " ", "a,b", '"', '""', 'a"b', "\\", '\\"', "x\\", "a\nb", "a\r\nb", "\r", "\n", " pad ", "\tt\t",
+             "ñ€😀", "#c", "null", "\\N", '",\n"', "'"]
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [(n, text, text, at) for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n long, one string, two string, at timestamp_ntz")
+    write_csv(df, str(tmp_path / "c"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "c"), df.schema).collect())) == rows

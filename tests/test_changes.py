@@ -19,3 +19,14 @@ def test_many_refusals_are_walked_once():
     n = 200_000
     funds, applied, after = _fold_group(5, np.full(n, 3), np.ones(n, dtype=bool), np.ones(n, dtype=bool))
     assert applied.sum() == 1 and not funds[1:].any() and set(after.tolist()) == {2}
+
+
+def test_a_rollback_ends_at_the_latest_savepoint_of_its_name(spark):
+    # A made-up log: two savepoints of one name, a rollback to the later one,
+    # a second group rolled back whole.
+    rows = [("g", 1, "CHANGE", None), ("g", 2, "SAVEPOINT", "s"), ("g", 3, "CHANGE", None),
+            ("g", 4, "SAVEPOINT", "s"), ("g", 5, "CHANGE", None), ("g", 6, "ROLLBACK_TO", "s"),
+            ("g", 7, "CHANGE", None), ("h", 1, "CHANGE", None), ("h", 2, "ROLLBACK", None)]
+    log = spark.createDataFrame(rows, "grp string, seq long, kind string, name string")
+    got = sorted((r.grp, r.seq) for r in surviving_changes(log, ["grp"]).collect())
+    assert got == [("g", 1), ("g", 3), ("g", 7)]

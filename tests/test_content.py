@@ -4,13 +4,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import slug
+from tessera.functions.text import search_words, slug
 from tessera.operators import content as ops
 from tessera.plans import content as c
 from tests.oracle import assert_same
 
 CASES = [
     (c.slugify, c.SLUGIFY_SQL),
+    (c.search_index, c.SEARCH_INDEX_SQL),
     (c.attach_tags, c.ATTACH_TAGS_SQL),
     (c.content_feed, c.CONTENT_FEED_SQL),
     (c.author_contents, c.AUTHOR_CONTENTS_SQL),
@@ -111,3 +112,8 @@ def test_edits(spark, sf01, tmp_path):
     assert s.filter(F.col("status").isin("Published", "Draft")).count() == s.count()
     r = c.replace_tags(spark, sf01, str(tmp_path / "r"))
     assert r.filter(F.col("tag_name") != F.trim("tag_name")).count() == 0
+
+
+def test_search_words_ignore_case_and_accents(spark):
+    df = spark.createDataFrame([("Año AÑO an\u0303o, x_2 ½٣",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(search_words("t")).collect()] == [["ano", "ano", "ano", "x", "2", "٣"], [], []]

@@ -207,3 +207,31 @@ def test_abort_leaves_committed_legs(spark):
     want = [(1, "ABORTED"), (1, "COMMITTED"), (2, "PREPARED")]
     assert sorted(map(tuple, once.legs.collect())) == sorted(map(tuple, twice.legs.collect())) == want
     assert [tuple(r) for r in twice.control.collect()] == [(1, "ABORTADA")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_surviving_changes_equal_a_serial_replay(spark, data_root, folder):
+    rows = duckdb.sql(f"SELECT * FROM '{data_root}/{folder}/transaction_log.parquet' ORDER BY txn_id, logged_at, log_id")
+    logs = {}
+    for row in (dict(zip(rows.columns, r)) for r in rows.fetchall()):
+        logs.setdefault(row["txn_id"], []).append(row)
+    want = set()
+    for log in logs.values():
+        kept, marks = [], []
+        for row in log:
+            action = row["action"].strip().upper()
+            if action == "CHANGE":
+                kept.append(row["log_id"])
+            elif action == "SAVEPOINT" and row["savepoint"] is not None:
+                marks.append((row["savepoint"], len(kept)))
+            elif action == "ROLLBACK TO" and row["savepoint"] in [name for name, _ in marks]:
+                while marks[-1][0] != row["savepoint"]:
+                    marks.pop()
+                del kept[marks[-1][1]:]
+            elif action == "ROLLBACK":
+                kept = []
+            if action in ("COMMIT", "ROLLBACK"):
+                break
+        want.update(kept)
+    got = [r.log_id for r in L.surviving_changes(spark, f"{data_root}/{folder}").collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
