@@ -14,7 +14,7 @@ from tessera.llm.common import linked_groups, staged
 
 #: Vectors that the index is fitted on, at most. Every vector is indexed.
 FIT_ON = 20_000
-#: Inverted lists, at most.
+#: Coarse centres, at most. Each has an inverted list, and centres that are near copies share one.
 LISTS = 256
 #: Nearest lists that each vector is compared with.
 PROBES = 8
@@ -47,32 +47,60 @@ def unit_rows(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _shared_lists(centres: np.ndarray, least: float) -> np.ndarray:
+    """The list of each centre: one for all that are tied by cosines of at least ``least``.
+
+    A large group of similar vectors attracts many centres, and its links run between all of them.
+    """
+    unit = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    tied = unit @ unit.T >= least
+    np.fill_diagonal(tied, True)
+    label = np.arange(len(centres))
+    while True:
+        lower = np.where(tied, label, len(centres)).min(1)
+        if (lower == label).all():
+            return np.unique(label, return_inverse=True)[1]
+        label = lower
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse centres, and code books for each part of what is left of a vector."""
+    """Coarse centres, the list of each, the middle of each list, and code books for each part of what is left of a vector."""
 
     centres: np.ndarray
+    lists: np.ndarray
+    middles: np.ndarray
     books: list[np.ndarray]
     cuts: list[int]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, lists: int, seed: int = 9) -> Quantiser:
+    def fit(cls, rows: np.ndarray, count: int, least: float, seed: int = 9) -> Quantiser:
         draw = np.random.default_rng(seed)
-        centres = _means(rows, lists, draw)
-        left = rows - centres[_nearest(rows, centres)]
+        centres = _means(rows, count, draw)
+        lists = _shared_lists(centres, least)
+        middles = np.stack([centres[lists == at].mean(0) for at in range(lists.max() + 1)])
+        left = rows - middles[lists[_nearest(rows, centres)]]
         cuts = np.linspace(0, rows.shape[1], min(PARTS, rows.shape[1]) + 1).astype(int).tolist()
-        return cls(centres, [_means(left[:, a:b], CODES, draw) for a, b in zip(cuts, cuts[1:])], cuts)
+        return cls(centres, lists, middles, [_means(left[:, a:b], CODES, draw) for a, b in zip(cuts, cuts[1:])], cuts)
+
+    def route(self, rows: np.ndarray, probes: int) -> list[list[int]]:
+        """The ``probes`` nearest lists of each row by their nearest centres, its own list first."""
+        away = (self.centres ** 2).sum(1) - 2 * rows @ self.centres.T
+        nearest = np.full((len(rows), len(self.middles)), np.inf)
+        for centre, at in enumerate(self.lists):
+            nearest[:, at] = np.minimum(nearest[:, at], away[:, centre])
+        return np.argsort(nearest, axis=1, kind="stable")[:, :probes].tolist()
 
     def encode(self, rows: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of rows in list ``at``, and how far each row is from what its codes stand for."""
-        left = rows - self.centres[at]
+        left = rows - self.middles[at]
         codes = np.column_stack([_nearest(left[:, a:b], book) for a, b, book in zip(self.cuts, self.cuts[1:], self.books)])
         known = np.hstack([book[codes[:, k]] for k, book in enumerate(self.books)])
         return codes, np.linalg.norm(left - known, axis=1)
 
     def estimate(self, queries: np.ndarray, codes: np.ndarray, at: int) -> np.ndarray:
         """Cosines of whole queries with coded rows, added up from one table per part."""
-        total = np.repeat((queries @ self.centres[at])[:, None], len(codes), axis=1)
+        total = np.repeat((queries @ self.middles[at])[:, None], len(codes), axis=1)
         for k, (a, b, book) in enumerate(zip(self.cuts, self.cuts[1:], self.books)):
             total += (queries[:, a:b] @ book.T)[:, codes[:, k]]
         return total
@@ -82,11 +110,15 @@ def _search(quantiser: Quantiser, at: int, stored: pd.DataFrame, asking: pd.Data
     """Links between ``asking`` and ``stored`` vectors of list ``at``: node, links found, and a node of its group.
 
     An estimate is off by no more than the coding error of the stored vector, so no pair that
-    reaches ``least`` is lost before the exact cosine is taken.
+    reaches ``least`` is lost before the exact cosine is taken. A stored vector that does not search
+    the list of the one that asks cannot find their link itself, so it is counted for both here.
     """
     rows, ids = unit_rows(stored["vector"]), stored["node"].to_numpy()
     copies = stored["copies"].to_numpy()
     codes, error = quantiser.encode(rows, at)
+    searches = np.zeros((len(stored), len(quantiser.middles)), dtype=bool)
+    for row, lists in enumerate(stored["lists"]):
+        searches[row, lists] = True
     found = []
     for first in range(0, len(asking), STEP):
         some = asking.iloc[first: first + STEP]
@@ -100,6 +132,8 @@ def _search(quantiser: Quantiser, at: int, stored: pd.DataFrame, asking: pd.Data
         if not len(some_rows):
             continue
         linked, picked = linked[np.ix_(some_rows, some_cols)], picked[some_cols]
+        homes, weights = (some[c].to_numpy()[some_rows] for c in ("home", "copies"))
+        unseen = linked & ~searches[picked][:, homes].T
         label = np.arange(len(picked))
         while True:
             row = np.where(linked, label, len(picked)).min(1)
@@ -108,7 +142,7 @@ def _search(quantiser: Quantiser, at: int, stored: pd.DataFrame, asking: pd.Data
                 break
             label = lower
         found.append(pd.DataFrame({"node": names[some_rows], "links": linked @ copies[picked], "other": ids[picked][row]}))
-        found.append(pd.DataFrame({"node": ids[picked], "links": 0, "other": ids[picked][label]}))
+        found.append(pd.DataFrame({"node": ids[picked], "links": weights @ unseen, "other": ids[picked][label]}))
     return pd.concat(found) if found else pd.DataFrame({"node": [], "links": [], "other": []}, dtype="int64")
 
 
@@ -137,15 +171,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES) -
     total = nodes.count()
     drawn = nodes.where(F.pmod(F.xxhash64("node", F.lit("fit")), F.lit(1 << 20)) < min(1.0, FIT_ON / total) * (1 << 20))
     sample = [r.vector for r in drawn.select("vector", "node").sort("node").collect()] or [nodes.first().vector]
-    quantiser = spark.sparkContext.broadcast(Quantiser.fit(unit_rows(sample), min(LISTS, max(1, round(total ** 0.5)))))
+    quantiser = spark.sparkContext.broadcast(Quantiser.fit(unit_rows(sample), min(LISTS, max(1, round(total ** 0.5))), least))
 
     def route(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = quantiser.value.centres
         for part in parts:
             for first in range(0, len(part), STEP * 4):
                 some = part.iloc[first: first + STEP * 4]
-                away = (centres ** 2).sum(1) - 2 * unit_rows(some["vector"]) @ centres.T
-                yield some.assign(lists=np.argsort(away, axis=1, kind="stable")[:, :probes].tolist())
+                yield some.assign(lists=quantiser.value.route(unit_rows(some["vector"]), probes))
 
     routed = staged(nodes.select("node", "copies", "vector").mapInPandas(
         route, "node long, copies long, vector array<double>, lists array<int>"), "routed")
@@ -157,7 +189,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES) -
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     stored = (routed.withColumn("list", F.get("lists", F.lit(0))).join(sizes, "list")
               .withColumn("s", cut("stored_blocks", 1)).withColumn("a", every("asking_blocks")))
-    asking = (routed.withColumn("list", F.explode("lists")).join(sizes, "list")
+    asking = (routed.withColumn("home", F.get("lists", F.lit(0))).withColumn("list", F.explode("lists")).join(sizes, "list")
               .withColumn("a", cut("asking_blocks", 2)).withColumn("s", every("stored_blocks")))
 
     def block(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +197,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES) -
             return pd.DataFrame({"node": [], "links": [], "other": []}, dtype="int64")
         return _search(quantiser.value, int(key[0]), left, right, least)
 
-    columns = [F.col(c).alias(c) for c in ("list", "s", "a", "node", "copies", "vector")]
-    found = staged(stored.select(*columns).groupBy("list", "s", "a").cogroup(asking.select(*columns).groupBy("list", "s", "a"))
+    columns = lambda own: [F.col(c).alias(c) for c in ("list", "s", "a", "node", "copies", "vector", own)]
+    found = staged(stored.select(*columns("lists")).groupBy("list", "s", "a").cogroup(asking.select(*columns("home")).groupBy("list", "s", "a"))
                    .applyInPandas(block, "node long, links long, other long"), "found")
     groups = linked_groups(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = (nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
