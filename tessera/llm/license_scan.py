@@ -12,21 +12,22 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever they stand, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Usual notices and grant sentences of public licences: the labels they give.
+#: Usual notices and grant sentences of public licences: the labels they give, and the phrase that names the licence.
 NOTICES = (
-    ("apache-notice", "Licensed under the Apache License, Version 2.0"),
-    ("apache-notice", "you may not use this file except in compliance with the License"),
-    ("mit-notice", "Released under the MIT License"),
+    ("apache-notice", "Licensed under the Apache License, Version 2.0", "apache license"),
+    ("apache-notice", "you may not use this file except in compliance with the License", "license"),
+    ("mit-notice", "Released under the MIT License", "mit license"),
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                   "and associated documentation files"),
-    ("gpl-notice", "This work is licensed under the GNU General Public License, version 3"),
+                   "and associated documentation files", ""),
+    ("gpl-notice", "This work is licensed under the GNU General Public License, version 3", "general public license"),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                   "GNU General Public License as published by the Free Software Foundation"),
-    ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+                   "GNU General Public License as published by the Free Software Foundation", "general public license"),
+    ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0", "by nc"),
+    ("cc-by-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     "creative commons attribution"),
     ("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                   "provided that the following conditions are met"),
-    ("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+                   "provided that the following conditions are met", ""),
+    ("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
 )
 
 #: Part of a notice's distinct words that a run of words must hold.
@@ -93,9 +94,9 @@ def _notice_matches(texts: DataFrame, known: DataFrame, vocabulary: list[str], t
     rest = F.least(F.size("words") - F.col("at"), F.col("size") - F.col("notice_at"))
     pairs = (tails.join(heads, ["span", "word"])
              .where((F.col("at") <= F.size("words") - F.col("needed")) & (rest + F.least("at", "notice_at") >= F.col("needed")))
-             .select("row_id", "label", "run", "words", "notice_words", "size", "needed").distinct())
+             .select("row_id", "label", "run", "words", "notice_words", "names", "size", "needed").distinct())
     shared = F.size(F.array_intersect("notice_words", "words"))
-    return (pairs.where(shared >= F.col("needed"))
+    return (pairs.where((shared >= F.col("needed")) & F.col("run").contains(F.concat("names", F.lit(" "))))
             .select("row_id", "label", (shared / F.col("size")).alias("score")))
 
 
@@ -124,9 +125,9 @@ def _phrase_places(words: str):
 def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     """Licences that each document names or quotes.
 
-    ``notices`` (label, text) is a list of notices whose vocabulary fits in one
+    ``notices`` (label, text and, if wanted, names) is a list of notices whose vocabulary fits in one
     row. A notice matches where a run of words a little longer than itself holds at least ``threshold`` of its
-    distinct words, in any case and over any line breaks.
+    distinct words and the phrase ``names``, in any case and over any line breaks.
 
     Returns per input row doc_id, n_words, n_base (phrases found), first_word and last_word
     (their smallest and largest start, else null), base_labels, labels (with those of
@@ -134,7 +135,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = CONTAI
     notice that one run holds, else 0. A null text counts as empty. Other columns are
     ignored. Notices of one word or none are left out.
     """
+    names = F.coalesce(F.col("names"), F.lit("")) if "names" in notices.columns else F.lit("")
     known = (notices.select("label", F.size(_words(F.col("text"))).alias("length"),
+                            F.rtrim(F.concat(F.lit(" "), F.array_join(_words(names), " "))).alias("names"),
                             F.array_distinct(_words(F.col("text"))).alias("notice_words"))
              .where((F.size("notice_words") > 1) & F.col("label").isNotNull())
              .withColumn("size", F.size("notice_words"))
@@ -158,10 +161,10 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = CONTAI
 
 
 def usual_notices(spark: SparkSession) -> DataFrame:
-    """NOTICES as a table (label, text)."""
+    """NOTICES as a table (label, text, names)."""
     return spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"))
-        for label, text in NOTICES])))
+        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(names).alias("names"))
+        for label, text, names in NOTICES])))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
