@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import cipher
 from tessera.functions.text import is_blank, norm, norm_upper
-from tessera.operators.sequential import ChunkStarts, fixed_point
+from tessera.operators.sequential import fixed_point
 
 RESOURCES = ["User", "Content", "Role"]
 CRUD = ["Create", "Read", "Update", "Delete"]
@@ -252,7 +252,7 @@ def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
     keyed = reqs.select("user_id", "_order", "_valid", "username", "email")
     state0 = keyed.select("user_id", F.col("_valid").alias("ok"))
 
-    def step(state: DataFrame, _carries: ChunkStarts | None) -> DataFrame:
+    def step(state: DataFrame) -> DataFrame:
         fu = _first_accepted(state, keyed, "username")
         fe = _first_accepted(state, keyed, "email")
         j = keyed.join(fu, "username", "left").join(fe, "email", "left")
@@ -260,7 +260,7 @@ def register_users(requests: DataFrame, master_key: str = cipher.DEFAULT_KEY,
                  | F.coalesce(F.col("_first_email") < F.col("_order"), F.lit(False)))
         return j.select("user_id", (F.col("_valid") & ~clash).alias("ok"))
 
-    _, decided, rounds = fixed_point(step, lambda s: s, state0, ["user_id"])
+    decided, rounds = fixed_point(step, state0, ["user_id"])
     decisions = (reqs.join(decided, "user_id")
                  .select("user_id", F.col("ok").alias("accepted"),
                          F.when(~F.col("_valid"), "missing").when(~F.col("ok"), "taken")

@@ -3,9 +3,8 @@
 Orders are taken in (ordered_at, order_id) order. An order is rejected whole
 when a line is bad or when any of its products lacks the stock it asks for
 after the orders accepted before it. Each (order, product) pair becomes one
-debit leg on the product's stock; the per-product folds of
-``tessera.operators.sequential`` decide every leg, and the order-level
-decision (all legs found stock) is iterated to its fixed point.
+debit leg on the product's stock, and the per-product folds of
+``tessera.operators.sequential`` decide every leg.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sequential import ChunkStarts, fixed_point, fold_legs, split_hot_keys
+from tessera.operators.sequential import CHUNK_LEGS, accepted_units, replay
 
 
 class Fulfilment(NamedTuple):
@@ -26,10 +25,10 @@ class Fulfilment(NamedTuple):
 
 
 def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
-           hot_rows: int | None = None) -> Fulfilment:
+           chunk_legs: int = CHUNK_LEGS) -> Fulfilment:
     """Fulfil ``orders`` (one row per order_id) from ``lines`` against ``products``.
 
-    A product with more than ``hot_rows`` legs folds in several tasks.
+    A product with more than ``chunk_legs`` legs folds in several tasks.
     """
     known = products.select("product_id", F.lit(True).alias("_known"))
     checked = (lines.join(known, "product_id", "left")
@@ -46,28 +45,12 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
             .join(base.select("order_id", "ordered_at", "base_ok"), "order_id")
             .join(products.select("product_id", F.col("stock").cast("long").alias("opening")),
                   "product_id")
-            .select("order_id", F.col("product_id").alias("key"),
+            .select(F.col("order_id").alias("unit"), F.col("product_id").alias("key"),
                     F.col("ordered_at").alias("o1"), F.col("order_id").alias("o2"),
                     F.lit(0).alias("o3"), "opening", "amount", F.lit(True).alias("is_debit"),
-                    "base_ok")
-            .checkpoint())
-    legs, n_hot = split_hot_keys(legs, hot_rows=hot_rows)
-    if n_hot:
-        legs = legs.checkpoint()
-    state0 = base.select("order_id", F.col("base_ok").alias("ok"))
-
-    def step(state: DataFrame, carries: ChunkStarts | None) -> DataFrame:
-        with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "order_id")
-        return fold_legs(with_prev.withColumn("can_apply", F.col("base_ok") & F.col("prev_ok")),
-                         carries)
-
-    def derive(folded: DataFrame) -> DataFrame:
-        # Orders without legs keep their base decision; only orders with legs are iterated.
-        return folded.groupBy("order_id").agg(
-            (F.first("base_ok") & F.min("funds_ok")).alias("ok"), F.first("prev_ok").alias("_prev"))
-
-    folded, iterated, rounds = fixed_point(step, derive, state0, ["order_id"],
-                                           split=n_hot > 0)
+                    "base_ok"))
+    replayed = replay(legs, chunk_legs=chunk_legs)
+    iterated = accepted_units(replayed).withColumnRenamed("unit", "order_id").checkpoint()
     decided = (base.join(iterated, "order_id", "left")
                .select("order_id", F.coalesce("ok", "base_ok").alias("ok")))
     decisions = (orders.join(decided, "order_id").join(per_order, "order_id", "left")
@@ -76,7 +59,8 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
                          .otherwise(F.col("total")).cast("decimal(31,2)").alias("total"),
                          F.when(F.col("ok"), F.lit("CONFIRMADO")).otherwise(F.col("status"))
                          .alias("status")))
-    used = (folded.filter("applied").groupBy(F.col("key").alias("product_id"))
+    sold = replayed.legs.join(iterated.filter("ok"), F.col("unit") == F.col("order_id"), "left_semi")
+    used = (sold.groupBy(F.col("key").alias("product_id"))
             .agg(F.sum("amount").alias("_used")))
     stock = (products.join(used, "product_id", "left")
              .withColumn("stock", (F.col("stock") - F.coalesce("_used", F.lit(0))).cast("int"))
@@ -84,4 +68,4 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
     accepted_lines = (lines.join(decided.filter("ok"), "order_id", "left_semi")
                       .withColumn("subtotal", (F.col("quantity") * F.col("unit_price"))
                                   .cast("decimal(21,2)")))
-    return Fulfilment(decisions, stock, accepted_lines, rounds)
+    return Fulfilment(decisions, stock, accepted_lines, replayed.rounds)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm_upper
-from tessera.operators.sequential import (ChunkStarts, cents, fixed_point, fold_legs, from_cents,
-                                          split_hot_keys)
+from tessera.operators.sequential import CHUNK_LEGS, accepted_units, balances_after, cents, from_cents, replay
 
 KINDS = ["TRANSFER", "WITHDRAWAL", "DEPOSIT"]
 
@@ -199,7 +198,7 @@ def _needs(kinds_debit, kinds_credit):
 def settle_requests(accounts: DataFrame, requests: DataFrame,
                     kinds_debit: tuple[str, ...] = ("TRANSFER", "WITHDRAWAL"),
                     kinds_credit: tuple[str, ...] = ("TRANSFER", "DEPOSIT"),
-                    hot_rows: int | None = None) -> Settlement:
+                    chunk_legs: int = CHUNK_LEGS) -> Settlement:
     """Apply requests one at a time in (requested_at, request_id) order, serially exact.
 
     A request is refused when its amount is null or not positive, an account it
@@ -215,25 +214,9 @@ def settle_requests(accounts: DataFrame, requests: DataFrame,
                                    & (F.col("amount") > 0)
                                    & (~need_d | (F.col("_hd") == 1))
                                    & (~need_c | (F.col("_hc") == 1))).alias("base_ok")))
-    legs = legs.join(base, "request_id").checkpoint()
-    legs, n_hot = split_hot_keys(legs, hot_rows=hot_rows)
-    if n_hot:
-        legs = legs.checkpoint()
-    state0 = legs.select("request_id", F.col("base_ok").alias("ok")).distinct()
-
-    def step(state: DataFrame, carries: ChunkStarts | None) -> DataFrame:
-        with_prev = legs.join(state.withColumnRenamed("ok", "prev_ok"), "request_id")
-        return fold_legs(with_prev.withColumn(
-            "can_apply", F.col("base_ok") & (F.col("is_debit") | F.col("prev_ok"))), carries)
-
-    def derive(folded: DataFrame) -> DataFrame:
-        return folded.groupBy("request_id").agg(
-            (F.first("base_ok") & F.coalesce(F.min(F.when(F.col("is_debit"), F.col("applied"))),
-                                             F.lit(True))).alias("ok"),
-            F.first("prev_ok").alias("_prev"))
-
-    folded, decisions, rounds = fixed_point(step, derive, state0, ["request_id"],
-                                            split=n_hot > 0)
+    replayed = replay(legs.join(base, "request_id").withColumn("unit", F.col("request_id")), chunk_legs=chunk_legs)
+    folded = balances_after(replayed)
+    decisions = accepted_units(replayed).withColumnRenamed("unit", "request_id")
     per = folded.groupBy("request_id").agg(
         F.max(F.when(F.col("is_debit"), F.col("balance_after"))).alias("_from"),
         F.max(F.when(~F.col("is_debit"), F.col("balance_after"))).alias("_to"),
@@ -245,7 +228,7 @@ def settle_requests(accounts: DataFrame, requests: DataFrame,
                 .select("request_id", F.coalesce("ok", F.lit(False)).alias("accepted"),
                         from_cents(from_after).alias("from_balance_after"),
                         from_cents("_to").alias("to_balance_after")))
-    return Settlement(outcomes, folded, rounds)
+    return Settlement(outcomes, folded, replayed.rounds)
 
 
 def posted_journal(folded: DataFrame) -> DataFrame:
@@ -276,3 +259,38 @@ def reconcile_branches(journal: DataFrame) -> DataFrame:
         F.sum("signed_amount").cast("decimal(25,2)").alias("net"))
     check = F.sum("net").over(Window.partitionBy("request_id"))
     return net.withColumn("request_net", check)
+
+
+def statements(legs: DataFrame) -> DataFrame:
+    """Monthly statement per account from settled ``legs``: opening, paid_in, paid_out, legs, closing.
+
+    Months without a posted leg have no row. A transfer to the paying account itself counts as both.
+    """
+    order = F.struct("o1", "o2", "o3")
+    signed = F.when(F.col("is_debit"), -F.col("amount")).otherwise(F.col("amount"))
+    per = (legs.filter("applied").withColumn("month", F.trunc("o1", "month"))
+           .groupBy("account_id", "month").agg(
+               F.min_by(F.col("balance_after") - signed, order).alias("opening"),
+               F.sum(F.when(~F.col("is_debit"), F.col("amount")).otherwise(0)).alias("paid_in"),
+               F.sum(F.when(F.col("is_debit"), F.col("amount")).otherwise(0)).alias("paid_out"),
+               F.count("*").alias("legs"), F.max_by("balance_after", order).alias("closing")))
+    return per.select("account_id", "month", *[from_cents(c, 25).alias(c) for c in ("opening", "paid_in", "paid_out")],
+                      "legs", from_cents("closing", 25).alias("closing"))
+
+
+def payment_retries(requests: DataFrame, outcomes: DataFrame, window: int) -> DataFrame:
+    """Requests that repeat the alike one before them at most ``window`` seconds later.
+
+    Alike means equal in kind, accounts and amount. A chain of retries belongs to the request
+    that began it. ``paid_again`` tells that a retry and an earlier request of its payment were both accepted.
+    """
+    alike = Window.partitionBy("kind", "from_account", "to_account", "amount").orderBy("requested_at", "request_id")
+    gap = F.unix_micros(F.col("requested_at").cast("timestamp")) - F.unix_micros(F.lag("requested_at").over(alike).cast("timestamp"))
+    first = F.when(F.coalesce(gap > window * 1_000_000, F.lit(True)), F.col("request_id"))
+    payment = Window.partitionBy("kind", "from_account", "to_account", "amount", "first_request_id").orderBy("requested_at", "request_id")
+    before = payment.rowsBetween(Window.unboundedPreceding, -1)
+    return (normalize_requests(requests).join(outcomes.select("request_id", "accepted"), "request_id")
+            .withColumn("_first", first).withColumn("first_request_id", F.last("_first", ignorenulls=True).over(alike))
+            .withColumn("attempt", F.row_number().over(payment))
+            .withColumn("paid_again", F.col("accepted") & F.coalesce(F.max("accepted").over(before), F.lit(False)))
+            .filter("attempt > 1").select("request_id", "first_request_id", "attempt", "paid_again"))

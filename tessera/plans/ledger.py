@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm_upper
-from tessera.operators import changes, fulfilment, ledger, saga
+from tessera.operators import changes, fulfilment, ledger, saga, transactions
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -109,18 +109,37 @@ FROM x LEFT JOIN t ON t.txn_id = x.txn_id
 """
 
 
-def _settled_transfer_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = ledger.settle_requests(_t(spark, data_dir, "accounts"),
-                               _t(spark, data_dir, "transfer_requests"))
-    return ledger.posted_journal(s.legs.filter(F.col("kind") == "TRANSFER"))
+def _settled(spark: SparkSession, data_dir: str, settlement: str | None) -> str:
+    """The folder of a settlement: the given one, or that of a new run."""
+    if settlement is None:
+        settlement = new_run_dir(spark, "transfer_settlement")
+        transfer_settlement(spark, data_dir, settlement)
+    return settlement
 
 
-def reconcile_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per settled transfer and branch, the net of its posted legs."""
-    return ledger.reconcile_branches(_settled_transfer_journal(spark, data_dir)).select(
+def reconcile_branches(spark: SparkSession, data_dir: str, settlement: str | None = None) -> DataFrame:
+    """Per settled transfer and branch, the net of its posted legs.
+
+    ``settlement`` is the folder of an earlier ``transfer_settlement``, whose journal is then read.
+    """
+    journal = spark.read.parquet(f"{_settled(spark, data_dir, settlement)}/journal")
+    transfers = ledger.normalize_requests(_t(spark, data_dir, "transfer_requests")).filter(F.col("kind") == "TRANSFER")
+    return ledger.reconcile_branches(journal.join(transfers, "request_id", "left_semi")).select(
         "request_id", "branch", "net")
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every account over the settled requests."""
+    settled = ledger.settle_requests(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "transfer_requests"))
+    return ledger.statements(settled.legs)
+
+
+def double_payments(spark: SparkSession, data_dir: str, window: int = 120, settlement: str | None = None) -> DataFrame:
+    """Requests sent again within ``window`` seconds, and whether their money moved again."""
+    outcomes = spark.read.parquet(f"{_settled(spark, data_dir, settlement)}/outcomes")
+    return ledger.payment_retries(_t(spark, data_dir, "transfer_requests"), outcomes, window)
+
+
 def signed_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net of all transfer legs per account, accepted or not; 0 without legs."""
     return ledger.signed_net(_t(spark, data_dir, "accounts"),
@@ -234,42 +253,51 @@ SELECT request_id, CAST(trunc((epoch_us(received_at) - epoch_us(requested_at)) /
 
 # --- sagas -----------------------------------------------------------------------------------------
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return saga.saga_outcomes(_t(spark, data_dir, "accounts"),
-                              _t(spark, data_dir, "transfer_requests"))
+def _outcomes(spark: SparkSession, data_dir: str, sagas: str | None) -> DataFrame:
+    """Saga outcomes: those stored at ``sagas``, or of a new run."""
+    return spark.read.parquet(sagas or _run_sagas(spark, data_dir, new_run_dir(spark, "sagas")))
 
 
-def saga_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State, step reached and message of every transfer saga, run in request order."""
-    return _outcomes(spark, data_dir).select("request_id", "state", "step_reached", "message")
+def _run_sagas(spark: SparkSession, data_dir: str, out: str) -> str:
+    saga.saga_outcomes(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "transfer_requests")).write.mode("overwrite").parquet(out)
+    return out
 
 
-def saga_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def saga_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State, step reached and message of every transfer saga, run in request order.
+
+    Stored at ``out_dir``; the reports below read that folder when it is given to them as ``sagas``.
+    """
+    stored = _run_sagas(spark, data_dir, out_dir or new_run_dir(spark, "sagas"))
+    return spark.read.parquet(stored).select("request_id", "state", "step_reached", "message")
+
+
+def saga_steps(spark: SparkSession, data_dir: str, sagas: str | None = None) -> DataFrame:
     """Three step rows per saga."""
-    return saga.saga_steps(_outcomes(spark, data_dir))
+    return saga.saga_steps(_outcomes(spark, data_dir, sagas))
 
 
-def saga_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def saga_events(spark: SparkSession, data_dir: str, sagas: str | None = None) -> DataFrame:
     """Ordered event trail per saga."""
-    return saga.saga_events(_outcomes(spark, data_dir))
+    return saga.saga_events(_outcomes(spark, data_dir, sagas))
 
 
-def saga_compensations(spark: SparkSession, data_dir: str) -> DataFrame:
+def saga_compensations(spark: SparkSession, data_dir: str, sagas: str | None = None) -> DataFrame:
     """Undo actions of executed steps of sagas that did not complete, last first."""
-    return saga.saga_compensations(saga.saga_steps(_outcomes(spark, data_dir)))
+    return saga.saga_compensations(saga.saga_steps(_outcomes(spark, data_dir, sagas)))
 
 
-def saga_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saga_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, sagas: str | None = None) -> DataFrame:
     """Accounts after all completed sagas, stored as a new accounts table."""
     out = out_dir or new_run_dir(spark, "saga_balances")
     accounts = _t(spark, data_dir, "accounts")
-    saga.saga_balances(accounts, _outcomes(spark, data_dir)).write.mode("overwrite").parquet(out)
+    saga.saga_balances(accounts, _outcomes(spark, data_dir, sagas)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def children_of_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def children_of_latest(spark: SparkSession, data_dir: str, sagas: str | None = None) -> DataFrame:
     """The event trail of the most recently started saga."""
-    o = _outcomes(spark, data_dir)
+    o = _outcomes(spark, data_dir, sagas)
     return saga.children_of_latest(o, saga.saga_events(o))
 
 
@@ -309,3 +337,17 @@ def surviving_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     running = log.withColumn("_end", ends).filter((F.col("_end").isNull() | (F.col("seq") <= F.col("_end"))) & valid)
     return changes.surviving_changes(running, ["txn_id"], name="savepoint").select(
         "txn_id", "log_id", "account_number", "amount")
+
+
+def run_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the logged multi-step transactions against the accounts; store new accounts, journal and outcomes.
+
+    Savepoints and rollbacks undo changes, and a change that a balance cannot bear fails its transaction.
+    """
+    out = out_dir or new_run_dir(spark, "run_transactions")
+    accounts = _t(spark, data_dir, "accounts")
+    done = transactions.run_transactions(accounts, _t(spark, data_dir, "transaction_log"))
+    done.journal.write.mode("overwrite").parquet(f"{out}/journal")
+    ledger.apply_journal(accounts, spark.read.parquet(f"{out}/journal")).write.mode("overwrite").parquet(f"{out}/accounts")
+    done.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.session import owns
+from tessera.session import new_run_dir, owns
 
 _S, _L, _I, _B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
 _TS, _D = T.TimestampNTZType(), T.DateType()
@@ -92,6 +92,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder of this run and read back, so that later steps start from files."""
+    path = f"{new_run_dir(df.sparkSession, label)}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Quotes are doubled, white space and line breaks kept, times written to the microsecond. A null is an
 # empty field and an empty text a quoted one.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,

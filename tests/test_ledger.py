@@ -235,3 +235,39 @@ def test_surviving_changes_equal_a_serial_replay(spark, data_root, folder):
         want.update(kept)
     got = [r.log_id for r in L.surviving_changes(spark, f"{data_root}/{folder}").collect()]
     assert len(got) == len(set(got)) and set(got) == want and want
+
+
+def test_statements_follow_the_settled_legs(spark, sf01):
+    balance = dict(_rows(sf01, "SELECT account_number, balance FROM '{d}/accounts.parquet'"))
+    ids = dict(_rows(sf01, "SELECT account_number, account_id FROM '{d}/accounts.parquet'"))
+    accepted, _ = serial_settlement(sf01)
+    want = {}
+    for rid, at, kind, source, target, amount in _rows(
+            sf01, "SELECT request_id, requested_at, upper(trim(kind)), from_account, to_account, amount "
+                  "FROM '{d}/transfer_requests.parquet' ORDER BY requested_at, request_id"):
+        sides = [(source, -1)] * (kind != "DEPOSIT") + [(target, 1)] * (kind != "WITHDRAWAL")
+        for account, sign in sides if accepted[rid][0] else []:
+            row = want.setdefault((ids[account], at.date().replace(day=1)), [balance[account], 0, 0, 0, None])
+            balance[account] += sign * amount
+            row[1 if sign > 0 else 2] += amount
+            row[3] += 1
+            row[4] = balance[account]
+    got = {(r.account_id, r.month): [r.opening, r.paid_in, r.paid_out, r.legs, r.closing]
+           for r in L.account_statements(spark, sf01).collect()}
+    assert got == want
+
+
+def test_retries_that_paid_again(spark, sf01):
+    accepted, _ = serial_settlement(sf01)
+    last, want = {}, set()
+    for rid, at, *alike in _rows(sf01, "SELECT request_id, requested_at, upper(trim(kind)), from_account, to_account, amount "
+                                       "FROM '{d}/transfer_requests.parquet' ORDER BY requested_at, request_id"):
+        before = last.get(tuple(alike))
+        if before and (at - before[0]).total_seconds() <= 120:
+            _, first, attempt, paid = before
+            want.add((rid, first, attempt + 1, accepted[rid][0] and paid))
+            last[tuple(alike)] = (at, first, attempt + 1, paid or accepted[rid][0])
+        else:
+            last[tuple(alike)] = (at, rid, 1, accepted[rid][0])
+    got = {tuple(r) for r in L.double_payments(spark, sf01).collect()}
+    assert got == want and any(r[3] for r in got)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import fulfilment, ledger, saga
-from tessera.operators.sequential import fixed_point, fold_legs, split_hot_keys
+from tessera.operators.sequential import balances_after, cut_keys, replay
 from tests.test_ledger import serial_fulfilment, serial_sagas, serial_settlement
 
 
@@ -32,26 +32,16 @@ def test_chunked_fold_equals_one_pass(spark):
     rows.append(("hot", 5, 100_000, 0, True))   # zero-amount debit
     rows.append(("b", 5, 100_001, 1, True))     # debit on an empty account
     df = spark.createDataFrame(rows, "key string, o1 long, o2 long, amount long, is_debit boolean")
-    legs = (df.withColumn("o3", F.lit(0)).withColumn("can_apply", F.lit(True))
+    legs = (df.withColumn("o3", F.lit(0))
             .withColumn("opening", F.create_map(*[F.lit(x) for kv in opening.items() for x in kv])
                         [F.col("key")].cast("long")))
-    chunked, n_hot = split_hot_keys(legs, hot_rows=400)
-    assert n_hot == 1
-    assert chunked.filter("_hot").select("chunk").distinct().count() > 5
-    chunked = chunked.checkpoint()
-
-    def step(state, carries):
-        return fold_legs(chunked, carries)
-
-    def derive(folded):
-        return folded.select(F.col("o2").alias("id"), F.col("applied").alias("ok"))
-
-    state0 = chunked.select(F.col("o2").alias("id"), F.lit(True).alias("ok"))
-    folded, _, rounds = fixed_point(step, derive, state0, ["id"], split=True)
+    units = legs.withColumns({"unit": F.col("o2"), "base_ok": F.lit(True)})
+    assert cut_keys(units, 400).filter("key = 'hot'").select("chunk").distinct().count() > 5
+    replayed = replay(units, chunk_legs=400)
     want = _serial_fold(rows, opening)
-    got = {r.o2: (r.applied, r.balance_after) for r in folded.collect()}
+    got = {r.o2: (r.applied, r.balance_after) for r in balances_after(replayed).collect()}
     assert got == want
-    assert rounds > 1
+    assert replayed.rounds > 1
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +53,7 @@ def tables(spark, sf01):
 
 def test_settlement_with_split_accounts_is_serial(spark, sf01, tables):
     want, _ = serial_settlement(sf01)
-    s = ledger.settle_requests(tables("accounts"), tables("transfer_requests"), hot_rows=20)
+    s = ledger.settle_requests(tables("accounts"), tables("transfer_requests"), chunk_legs=20)
     got = {r.request_id: (r.accepted, r.from_balance_after, r.to_balance_after)
            for r in s.outcomes.collect()}
     assert got == want
@@ -71,14 +61,14 @@ def test_settlement_with_split_accounts_is_serial(spark, sf01, tables):
 
 def test_sagas_with_split_accounts_are_serial(spark, sf01, tables):
     want, _ = serial_sagas(sf01)
-    o = saga.saga_outcomes(tables("accounts"), tables("transfer_requests"), hot_rows=20)
+    o = saga.saga_outcomes(tables("accounts"), tables("transfer_requests"), chunk_legs=20)
     assert {r.request_id: (r.state, r.step_reached) for r in o.collect()} == want
 
 
 def test_fulfilment_with_split_products_is_serial(spark, sf01, tables):
     want, stock = serial_fulfilment(sf01)
     f = fulfilment.fulfil(tables("purchase_orders").distinct(), tables("order_lines").distinct(),
-                          tables("products"), hot_rows=500)
+                          tables("products"), chunk_legs=500)
     assert {r.order_id: r.accepted for r in f.decisions.collect()} == {k: v[0] for k, v in want.items()}
     assert {r.product_id: r.stock for r in f.stock.collect()} == stock
 
@@ -88,26 +78,26 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-@pytest.mark.parametrize("hot_rows", [None, 3])
-def test_sagas_on_odd_rows_are_serial(spark, odd, hot_rows):
+@pytest.mark.parametrize("chunk_legs", [50_000, 3])
+def test_sagas_on_odd_rows_are_serial(spark, odd, chunk_legs):
     # Holds transfers without a paying account, whose credit must not be applied.
     want, _ = serial_sagas(odd)
 
     def read(name):
         return spark.read.parquet(f"{odd}/{name}.parquet")
 
-    o = saga.saga_outcomes(read("accounts"), read("transfer_requests"), hot_rows=hot_rows)
+    o = saga.saga_outcomes(read("accounts"), read("transfer_requests"), chunk_legs=chunk_legs)
     assert {r.request_id: (r.state, r.step_reached) for r in o.collect()} == want
 
 
 def test_fulfilment_with_tiny_chunks_is_serial(spark, odd):
-    # Three legs per chunk: starts swing between rounds until keys are folded whole.
+    # Three legs per chunk, so that most balances cross many chunks.
     want, stock = serial_fulfilment(odd)
 
     def read(name):
         return spark.read.parquet(f"{odd}/{name}.parquet")
 
     f = fulfilment.fulfil(read("purchase_orders").distinct(), read("order_lines").distinct(),
-                          read("products"), hot_rows=3)
+                          read("products"), chunk_legs=3)
     assert {r.order_id: r.accepted for r in f.decisions.collect()} == {k: v[0] for k, v in want.items()}
     assert {r.product_id: r.stock for r in f.stock.collect()} == stock
