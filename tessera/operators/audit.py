@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,18 +69,13 @@ def inserts(rows: DataFrame, key: str, table: str, actor: Column | None = None)
                        image(rows.columns).alias("new_values"))
 
 
-def log_once(rows: DataFrame, path: str, key: str) -> None:
-    """Append to the log at ``path`` those ``rows`` that it does not hold yet, so a rerun adds nothing."""
-    fresh = rows
-    try:
-        logged = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (key, "operation", "old_values", "new_values")]
-        fresh = rows.alias("new").join(logged.alias("old"), same, "left_anti")
-    fresh.write.mode("append").parquet(path)
+def append_run(rows: DataFrame, path: str, run: str) -> None:
+    """Append the changes of the job run named ``run`` to the log at ``path``.
+
+    Running it again replaces its own entries, so nothing is logged twice. The same
+    change made by another run is another entry.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
 def newest_first(log: DataFrame) -> list[Column]:

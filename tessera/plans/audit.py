@@ -17,16 +17,17 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def audit_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str = "1") -> DataFrame:
     """Trim article titles and delete never-viewed drafts; append the audit rows to a log.
 
-    Returns this run's rows. Rows that the log in ``out_dir`` already holds are not added again.
+    Returns this run's rows. Repeating the same ``run`` adds nothing to the log in ``out_dir``;
+    another run logs its changes again, even if they equal earlier ones.
     """
     out = f"{out_dir or new_run_dir(spark, 'audit_capture')}/audit_log"
     doomed = (norm("status") == "draft") & (F.col("view_count") == 0)
     rows = audit.capture_edits(_t(spark, data_dir, "articles"), "content_id", "contents",
                                {"title": clean("title")}, doomed)
-    audit.log_once(rows, out, "content_id")
+    audit.append_run(rows, out, run)
     return rows.select("table_name", "operation", "content_id", "old_values", "new_values")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean, is_blank, norm, search_words, slug
-from tessera.operators import access, audit, content
+from tessera.operators import access, audit, content, editing
 from tessera.operators.access import record_id
 from tessera.operators.ordering import sequence_numbers
 from tessera.session import new_run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored
 
 ARRIVAL = ["created_at", "content_id"]
 
@@ -34,9 +34,9 @@ def attach_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "attach_tags")
     links = content.tag_links(_t(spark, data_dir, "articles"))
     links.write.mode("overwrite").parquet(f"{out}/content_tags")
-    stored = spark.read.parquet(f"{out}/content_tags")
-    stored.select("tag_slug", "tag_name").distinct().write.mode("overwrite").parquet(f"{out}/tags")
-    return stored
+    linked = spark.read.parquet(f"{out}/content_tags")
+    linked.select("tag_slug", "tag_name").distinct().write.mode("overwrite").parquet(f"{out}/tags")
+    return linked
 
 
 # The slug rule in SQL: lower-case, fold, then trim edge white space.
@@ -59,10 +59,10 @@ t AS (SELECT content_id, list(tag_name ORDER BY tag_slug) AS tags FROM l GROUP B
 ATTACH_TAGS_SQL = "WITH " + _TAG_CTES + "SELECT content_id, tag_slug, tag_name FROM l"
 
 
-def content_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def content_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str = "1") -> DataFrame:
     """Treat the articles as create requests: check, store drafts, tag them and log inserts.
 
-    Stores contents, tags, content_tags, rejected requests and the INSERT audit rows.
+    Stores contents, tags, content_tags, rejected requests and the INSERT audit rows of this ``run``.
     """
     out = out_dir or new_run_dir(spark, "content_ingest")
     req = _t(spark, data_dir, "articles")
@@ -74,10 +74,10 @@ def content_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     checked = checked.withColumn("reason", reason).drop("user_id", "allowed").checkpoint()
     ok = checked.filter(F.col("reason").isNull()).drop("reason")
     slugs = content.unique_slugs(ok, "content_id", slug("title"), ARRIVAL)
-    stored = (ok.join(slugs, "content_id")
+    drafts = (ok.join(slugs, "content_id")
               .withColumn("status", F.lit("Draft"))
               .withColumn("published_at", F.lit(None).cast("timestamp_ntz")))
-    stored.write.mode("overwrite").parquet(f"{out}/contents")
+    drafts.write.mode("overwrite").parquet(f"{out}/contents")
     contents = spark.read.parquet(f"{out}/contents")
     links = content.tag_links(contents)
     links.write.mode("overwrite").parquet(f"{out}/content_tags")
@@ -85,7 +85,7 @@ def content_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     (req.join(checked.filter(F.col("reason").isNotNull()), "content_id", "left_semi")
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     log = audit.inserts(contents, "content_id", "contents", F.col("author_id"))
-    audit.log_once(log, f"{out}/audit_log", "content_id")
+    audit.append_run(log, f"{out}/audit_log", run)
     return (checked.select("content_id", F.col("reason"))
             .join(contents.select("content_id", "slug", "status"), "content_id", "left")
             .select("content_id", F.col("reason").isNull().alias("accepted"), "reason", "slug",
@@ -212,7 +212,7 @@ def patch_contents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Replay the logged content updates as partial edits of the articles.
 
     Each authorized edit (owner or Content:Update) supplies the title and body that
-    its image names and that are not blank, and its tag list. The newest value of each wins.
+    its image names and that are not blank, its summary and its tag list. The newest value of each wins.
     Only retitled articles get another slug. Stores the edited contents; returns one row
     per article edited.
     """
@@ -220,13 +220,13 @@ def patch_contents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     articles = _t(spark, data_dir, "articles")
     edits = access.owner_or_permission(_logged_edits(spark, data_dir), articles,
                                        _t(spark, data_dir, "app_users"), "Content:Update")
-    title, body, tags = (F.get_json_object("new_values", f"$.{f}") for f in ("title", "body", "tags"))
+    title, body, summary, tags = (F.get_json_object("new_values", f"$.{f}") for f in ("title", "body", "summary", "tags"))
     patches = edits.filter("allowed").select(
         "content_id", "logged_at", "audit_id", F.when(~is_blank(title), title).alias("title"),
-        F.when(~is_blank(body), body).alias("body"), F.from_json(tags, "array<string>").alias("tags"))
+        F.when(~is_blank(body), body).alias("body"), summary.alias("summary"), F.from_json(tags, "array<string>").alias("tags"))
     slugs = content.unique_slugs(articles, "content_id", slug("title"), ARRIVAL)
-    stored = articles.join(slugs, "content_id", "left")
-    content.apply_patches(stored, patches, ["title", "body", "tags"], ARRIVAL).write.mode("overwrite").parquet(out)
+    current = articles.join(slugs, "content_id", "left")
+    content.apply_patches(current, patches, ["title", "body", "summary", "tags"], ARRIVAL).write.mode("overwrite").parquet(out)
     return (spark.read.parquet(out).join(patches.select("content_id"), "content_id", "left_semi")
             .select("content_id", "title", "slug", "updated_at"))
 
@@ -280,6 +280,30 @@ def replace_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/content_tags")
 
 
+def process_content_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str = "1") -> DataFrame:
+    """Apply the queued edits, publications, withdrawals and deletions to the articles, in order.
+
+    Stores contents, tags, content_tags, refused requests, and an audit row per changed article for this ``run``.
+    """
+    out = out_dir or new_run_dir(spark, "process_content_requests")
+    articles = _t(spark, data_dir, "articles")
+    slugs = content.unique_slugs(articles, "content_id", slug("title"), ARRIVAL)
+    before = stored(articles.join(slugs, "content_id", "left"), "before")
+    edited = editing.process_requests(before, _t(spark, data_dir, "content_requests"), _t(spark, data_dir, "app_users"))
+    edited.contents.write.mode("overwrite").parquet(f"{out}/contents")
+    edited.refused.write.mode("overwrite").parquet(f"{out}/refused")
+    contents = spark.read.parquet(f"{out}/contents")
+    links = content.tag_links(contents)
+    links.write.mode("overwrite").parquet(f"{out}/content_tags")
+    # Tags stay when nobody uses them any more.
+    (links.select("tag_slug", "tag_name").unionByName(content.tag_links(before).select("tag_slug", "tag_name"))
+     .groupBy("tag_slug").agg(F.min("tag_name").alias("tag_name")).write.mode("overwrite").parquet(f"{out}/tags"))
+    audit.append_run(audit.capture_changes(before, contents, "content_id", "contents"), f"{out}/audit_log", run)
+    tags = F.array_sort(F.array_distinct(F.transform(F.filter("tags", lambda t: t.isNotNull()), slug)))
+    return contents.select("content_id", "title", "slug", "body", "summary", "status", "published_at", "updated_at",
+                           F.coalesce(tags, F.array().cast("array<string>")).alias("tags"))
+
+
 def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How often each word stands in the title, summary and body of each article.
 

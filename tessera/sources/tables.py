@@ -60,6 +60,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("savepoint", _S), ("account_number", _S), ("amount", _dec(15))),
     "role_requests": _struct(("request_id", _L), ("requested_at", _TS), ("action", _S), ("user_id", _L),
                              ("role", _S), ("permissions", T.ArrayType(_S))),
+    "content_requests": _struct(("request_id", _L), ("requested_at", _TS), ("actor_id", _L), ("content_id", _L),
+                                ("action", _S), ("title", _S), ("body", _S), ("summary", _S), ("tags", T.ArrayType(_S))),
 }
 
 

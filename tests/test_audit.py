@@ -5,6 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import audit
 from tessera.plans import audit as a
 from tessera.plans import streams
 from tessera.sources.tables import SCHEMAS, read_csv, write_csv
@@ -97,6 +98,16 @@ def test_capture_logs_a_change_once(spark, sf01, tmp_path):
     assert again.count() == first.count() == spark.read.parquet(str(tmp_path / "log" / "audit_log")).count()
 
 
+def test_a_repeated_change_is_logged_again(spark, tmp_path):
+    """A made-up title goes from A to B, back, and to B again: three runs, three entries, whatever is rerun."""
+    titles = [spark.createDataFrame([(1, t)], "content_id long, title string") for t in "ABAB"]
+    for run in (1, 2, 3, 3, 1):
+        changes = audit.capture_changes(titles[run - 1], titles[run], "content_id", "contents")
+        audit.append_run(changes, str(tmp_path), str(run))
+    log = spark.read.parquet(str(tmp_path)).orderBy("run").collect()
+    assert [json.loads(r.new_values)["title"] for r in log] == ["B", "A", "B"]
+
+
 def test_stream_audit_logs_updates_across_and_within_batches(spark, tmp_path):
     """Order lines made up for the test: one changes within a batch, one in a later batch."""
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
