@@ -112,7 +112,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_
         for part in parts:
             yield pd.DataFrame({"quality": part["quality"], "features": [text_features(t) for t in part["text"]]})
 
-    rows = (docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("_doc")).select("quality", "text")
+    # About 2 * per_class rows of two numbers, however many labels there are.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_doc")).select("quality", "text")
             .mapInPandas(describe, "quality int, features array<double>").collect())
     good, bad = (np.array([r.features for r in rows if r.quality == q]) for q in (1, 0))
     return fit_ranking(good, bad) if len(good) and len(bad) else None

@@ -13,8 +13,8 @@ from tessera.llm.common import documents, linked_groups, staged
 
 #: Words in a shingle.
 WORDS = 5
-#: Counters that all words share in the frequency table; a fixed size however large the corpus.
-COUNTERS = 1 << 18
+#: Counters that all shingles share in the frequency table, and in one row of it; a fixed size however large the corpus.
+COUNTERS, COUNTED = 1 << 23, 1 << 16
 #: 64-bit words of the parity signature.
 SIGNATURE = 4
 #: The same for the longer signature that pairs are checked with before their sets are moved.
@@ -79,60 +79,69 @@ def _parity(grams: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
 
 
-def _word_counts(docs: DataFrame) -> np.ndarray:
-    """In how many documents the words of each counter stand, over the whole corpus."""
+def _levels(docs: DataFrame) -> np.ndarray:
+    """How many documents hold the shingles of each counter, over the whole corpus, in steps of an eighth of a doubling.
+
+    A task sends its counters as bytes, which is a small part of what it reads. One that
+    counts more than 255 in a task counts 255.
+    """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
+        counts = np.zeros(COUNTERS, dtype=np.uint8)
         for part in parts:
             for text in part["text"]:
-                counts[np.unique(word_hashes(text) % np.uint64(COUNTERS)).astype(np.int64)] += 1
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"counter": used, "n": counts[used]})
-
-    rows = docs.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[rows["counter"].to_numpy(dtype=np.int64)] = rows["n"]
-    return np.minimum(counts, (1 << 32) - 1).astype(np.uint32)
+                used = (shingles(word_hashes(text))[0] % np.uint64(COUNTERS)).astype(np.int64)
+                counts[used] += counts[used] < 255
+        rows = counts.reshape(-1, COUNTED)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pd.DataFrame({"row": used, "counts": [rows[i].tobytes() for i in used]})
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(COUNTED)
+        for part in rows["counts"]:
+            counts += np.frombuffer(part, dtype=np.uint8)
+        level = np.minimum(np.round(8 * np.log2(counts + 1)), 255).astype(np.uint8)
+        return pd.DataFrame({"row": rows["row"].iloc[:1], "counts": [level.tobytes()]})
+
+    kind = "row int, counts binary"
+    found = docs.select("text").mapInPandas(count, kind).groupBy("row").applyInPandas(total, kind).collect()
+    levels = np.zeros((COUNTERS // COUNTED, COUNTED), dtype=np.uint8)
+    for row in found:
+        levels[row["row"]] = np.frombuffer(row["counts"], dtype=np.uint8)
+    return levels.ravel()
 
 
 def _describe(docs: DataFrame, threshold: int) -> DataFrame:
     """Per row doc_id, n_shingles, set_id (a checksum of its set), bits (its parity signature) and head,
     the prefix of the set, rarest first.
 
-    A shingle is no more frequent than its rarest word, so that word's count orders shingles. Two
-    sets that reach the threshold always share a shingle of both heads.
+    Two sets that reach the threshold always share a shingle of both heads, in whatever order all
+    sets are sorted. Sorted by frequency, passages that many documents share come last.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_word_counts(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(_levels(docs))
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = shared.value
+        levels = shared.value
         for part in parts:
             sizes, ids, bits, heads = [], [], [], []
             for text in part["text"]:
-                words = word_hashes(text)
-                grams, first = shingles(words)
+                grams = shingles(word_hashes(text))[0]
                 n = len(grams)
-                head = grams[:0]
-                if n:
-                    rare = counts[(words % np.uint64(COUNTERS)).astype(np.int64)]
-                    least = rare[first]
-                    for k in range(1, min(WORDS, len(words))):
-                        least = np.minimum(least, rare[first + k])
-                    head = grams[np.lexsort((grams, least))[: n - -(-threshold * n // 100) + 1]]
+                rare = np.argsort(levels[(grams % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                 sizes.append(n)
                 ids.append(_set_id(grams))
                 bits.append(_parity(grams, SIGNATURE))
-                heads.append(head.view(np.int64))
+                heads.append(grams[rare[: n - -(-threshold * n // 100) + 1]].view(np.int64))
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": ids, "bits": bits, "head": heads})
 
     return staged(docs.select("doc_id", "text").mapInPandas(
         describe, "doc_id long, n_shingles long, set_id long, bits array<long>, head array<long>"), "heads")
 
 
-def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """set_id, grams and parity, the whole sets of the documents in ``chosen`` (doc_id).
+def _full_sets(docs: DataFrame, chosen: DataFrame, nameless: DataFrame) -> DataFrame:
+    """set_id, grams and parity, the whole sets of the documents in ``chosen`` (doc_id) and of those in ``nameless`` (set_id).
 
-    A bitmap of hashed ids passes the chosen documents and few others on to the join.
+    A bitmap of hashed ids passes the chosen documents and few others on to the join. Only
+    documents without an id are looked up by their set.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     words = chosen.select(place.alias("p")).groupBy(F.floor(F.col("p") / 64).cast("int").alias("word")).agg(
@@ -152,8 +161,10 @@ def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             yield pd.DataFrame({"set_id": [_set_id(g) for g in sets], "grams": [g.view(np.int64) for g in sets],
                                 "parity": [_parity(g, LONG_SIGNATURE) for g in sets]})
 
+    kind = "set_id long, grams array<long>, parity array<long>"
     texts = docs.select("doc_id", "text").where(passes(place)).join(chosen, "doc_id", "left_semi").select("text")
-    return staged(texts.mapInPandas(build, "set_id long, grams array<long>, parity array<long>"), "sets")
+    others = docs.where("doc_id IS NULL").select("text").mapInPandas(build, kind).join(nameless, "set_id", "left_semi")
+    return staged(texts.mapInPandas(build, kind).unionByName(others.dropDuplicates(["set_id"])), "sets")
 
 
 def _may_link(a: str, b: str, threshold: int) -> Column:
@@ -199,15 +210,16 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
     heads = _describe(docs, threshold)
     full = heads.where("n_shingles > 0")
     by_gram = Window.partitionBy("gram")
-    postings = staged(full.select("set_id", F.posexplode("head").alias("at", "gram"))
+    known = staged(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                                              F.first("bits").alias("bits"), F.first("head").alias("head")), "known")
+    postings = staged(known.select("set_id", F.posexplode("head").alias("at", "gram"))
                       .withColumn("low", F.min("set_id").over(by_gram)).withColumn("high", F.max("set_id").over(by_gram))
-                      .where("low < high").select("gram", "set_id", "at").distinct(), "postings")
-    known = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
-    posted = staged(postings.join(known, "set_id"), "posted", postings)
+                      .where("low < high").select("gram", "set_id", "at"), "postings")
+    posted = staged(postings.join(known.drop("head"), "set_id"), "posted", postings, known)
     # Only postings with a candidate that passes the filters matter; one such candidate is enough here.
     matched = (F.col("one.gram") == F.col("two.gram")) & (F.col("one.set_id") != F.col("two.set_id")) & _may_link("one", "two", threshold)
     posted = staged(posted.alias("one").join(posted.alias("two"), matched, "left_semi"), "passed", posted)
-    sets = _full_sets(docs, posted.select("doc_id").distinct())
+    sets = _full_sets(docs, posted.select("doc_id").distinct(), posted.where("doc_id IS NULL").select("set_id").distinct())
 
     node = F.struct(F.xxhash64("gram", "set_id").alias("draw"), "set_id", "at", "n", "bits")
     pair = (F.least("one.set_id", "two.set_id").alias("a"), F.greatest("one.set_id", "two.set_id").alias("b"))
