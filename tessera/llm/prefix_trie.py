@@ -163,13 +163,13 @@ def rebuilt(rows: DataFrame) -> DataFrame:
 
     Conversation c takes the first h turns of conversation c - c % 5, where h is a checksum of c
     modulo 9, and then its own turns after its first h. Turns go by their number, nulls first, and
-    equal numbers by the turns' checksums. A null role or text counts as empty.
+    equal numbers by role and text. A null role or text counts as empty.
     """
-    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    turn = F.struct("turn", F.unhex(F.md5(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text))).alias("name"),
-                    F.octet_length(text).cast("long").alias("bytes"))
-    own = staged(rows.select("conv_id", turn.alias("t")).groupBy("conv_id").agg(F.array_sort(
-        F.collect_list("t"), lambda a, b: _by_turn(a, b)).alias("own")), "turns")
+    said = rows.select("conv_id", F.struct("turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]).alias("t"))
+    # Roles and texts leave once they are sorted: a checksum and a size stand for them.
+    own = staged(said.groupBy("conv_id").agg(F.transform(F.array_sort(F.collect_list("t")), lambda t: F.struct(
+        F.unhex(F.md5(F.concat(F.octet_length(t["role"]).cast("string"), F.lit(":"), t["role"], t["text"]))).alias("name"),
+        F.octet_length(t["text"]).cast("long").alias("bytes"))).alias("own")), "turns")
     heads = own.select(F.col("conv_id").alias("_from"), F.slice("own", 1, 8).alias("head"))
     taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9).cast("int")
     both = F.concat(F.slice(F.coalesce("head", F.slice("own", 1, 0)), F.lit(1), taken),
@@ -178,12 +178,6 @@ def rebuilt(rows: DataFrame) -> DataFrame:
             .select("conv_id", both.alias("t")).select("conv_id", F.col("t.name").alias("turns"), F.col("t.bytes").alias("bytes")))
 
 
-def _by_turn(a, b):
-    """Order of two turns: nulls first, then by number and checksum."""
-    key = lambda t: F.struct(t["turn"].isNotNull(), F.coalesce(t["turn"], F.lit(0)), t["name"])
-    return F.when(key(a) < key(b), -1).when(key(a) > key(b), 1).otherwise(0)
-
-
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prefix trie of all conversations after each took over the beginning of another."""
     return prefix_trie(rebuilt(spark.read.parquet(f"{data_dir.rstrip('/')}/conversations.parquet")))

@@ -39,7 +39,7 @@ def test_trie_holds_every_prefix(spark, data_root, folder, block):
     own = {}
     for r in _rows(spark, data, "conversations"):
         own.setdefault(r["conv_id"], []).append((r["turn"] is not None, r["turn"] or 0, (r["role"] or "", r["text"] or "")))
-    own = {c: [t[2] for t in sorted(turns, key=lambda t: t[:2])] for c, turns in own.items()}
+    own = {c: [t[2] for t in sorted(turns)] for c, turns in own.items()}
     taken = {c: zlib.crc32(str(c).encode()) % 9 for c in own}
     convs = {c: own.get(c - c % 5, [])[:taken[c]] + turns[taken[c]:] for c, turns in own.items()}
     rows = spark.read.parquet(f"{data}/conversations.parquet")
@@ -101,17 +101,15 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 @pytest.mark.parametrize("folder,levels", [("sf0.01", 4), ("sf0.01", 1), ("odd", 2)])
-def test_manifest_proves_every_document(spark, data_root, monkeypatch, folder, levels):
+def test_manifest_proves_every_document(spark, data_root, folder, levels):
     # Lower blocks let a small table need several of them.
-    monkeypatch.setattr(manifest, "LEVELS", levels)
-    monkeypatch.setattr(manifest, "BLOCK", 8 ** levels)
     data = f"{data_root}/{folder}"
 
     def told(row):
         changed = row["doc_id"] is not None and zlib.crc32(str(row["doc_id"]).encode()) % 3 == 0
         return row["text"].translate(LOWER) if changed and row["text"] else row["text"]
 
-    got = manifest.document_manifest(spark, data).collect()
+    got = manifest.document_manifest(spark, data, levels).collect()
     assert sorted(map(tuple, got), key=repr) == plain_manifest(_rows(spark, data, "documents"), told)
     assert {r.verified for r in got} == {True, False}
 
