@@ -6,6 +6,8 @@ break a rule (or accepted and rejected sets), so a whole table is judged in one
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,57 @@ def delete_restrict(parent: DataFrame, pk: str, requested: Column, child: DataFr
     return kept, decided
 
 
+class Reference(NamedTuple):
+    """Column ``column`` of table ``child`` names a key of table ``parent``."""
+
+    child: str
+    column: str
+    parent: str
+    cascades: bool     # a deleted parent takes the row with it; otherwise the row refuses the deletion
+
+
+class Deletion(NamedTuple):
+    decided: DataFrame               # root, deleted
+    kept: dict[str, DataFrame]       # every table without the deleted rows
+
+
+def delete_over_references(tables: dict[str, DataFrame], keys: dict[str, str], references: list[Reference],
+                           start: str, roots: DataFrame) -> Deletion:
+    """Delete rows of table ``start`` (``roots``: one column, their keys) with all that refers to them.
+
+    Each root is decided on its own. The rows that its deletion would take are followed from table to
+    table, and one row that refuses, however deep, keeps the root and everything below
+    it. ``keys`` names each table's key. A row that several roots would take goes with any that is deleted.
+    The references must not form a circle.
+    """
+    reached = {start: [roots.select(F.col(roots.columns[0]).alias("root"), F.col(roots.columns[0]).alias("key")).distinct()]}
+    refused, open_references = [], list(references)
+    while open_references:
+        # A table's rows are known once every cascade into it has been followed.
+        ready = [r for r in open_references if not any(r.parent == other.child and other.cascades for other in open_references)]
+        if not ready:
+            raise ValueError("the references form a circle")
+        for ref in ready:
+            open_references.remove(ref)
+            for rows in reached.get(ref.parent, []):
+                hits = tables[ref.child].join(rows, F.col(ref.column) == F.col("key"))
+                if ref.cascades:
+                    reached.setdefault(ref.child, []).append(hits.select("root", F.col(keys[ref.child]).alias("_key")).withColumnRenamed("_key", "key"))
+                else:
+                    refused.append(hits.select("root"))
+    decided = reached[start][0].select("root").withColumn("deleted", F.lit(True))
+    for no in refused:
+        decided = (decided.join(no.distinct().withColumn("_no", F.lit(True)), "root", "left")
+                   .withColumn("deleted", F.col("deleted") & F.col("_no").isNull()).drop("_no"))
+    decided = decided.checkpoint()
+    kept = dict(tables)
+    for name, parts in reached.items():
+        for rows in parts:
+            gone = rows.join(decided.filter("deleted"), "root", "left_semi").select(F.col("key").alias(keys[name])).distinct()
+            kept[name] = kept[name].join(gone, keys[name], "left_anti").select(*tables[name].columns)
+    return Deletion(decided, kept)
+
+
 def judge_groups(rows: DataFrame, group: str, bad: Column) -> DataFrame:
     """Per group: its row count, bad rows and whether it is accepted (no bad row)."""
     return (rows.groupBy(group)

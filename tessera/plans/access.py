@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import cipher
-from tessera.operators import access
+from tessera.operators import access, constraints
 from tessera.operators.access import record_id
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
@@ -266,3 +266,34 @@ def process_role_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
         getattr(state, name).write.mode("overwrite").parquet(f"{out}/{name}")
         stored[name] = spark.read.parquet(f"{out}/{name}")
     return access.permission_changes(state._replace(**stored))
+
+
+def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete deactivated users with their role links, except those who wrote an article.
+
+    Stores the users and role links left. Audit entries do not refer to users and stay.
+    """
+    out = out_dir or new_run_dir(spark, "delete_users")
+    users, articles = _t(spark, data_dir, "app_users"), _t(spark, data_dir, "articles")
+    names = F.array_distinct(F.filter("roles", lambda r: r.isNotNull()))
+    links = (users.select("user_id", F.explode(names).alias("role"))
+             .withColumn("link", F.concat_ws(":", F.col("user_id").cast("string"), "role")))
+    asked = users.filter(~F.col("is_active")).select("user_id")
+    done = constraints.delete_over_references(
+        {"users": users, "role_links": links, "articles": articles}, {"users": "user_id", "role_links": "link", "articles": "content_id"},
+        [constraints.Reference("role_links", "user_id", "users", True), constraints.Reference("articles", "author_id", "users", False)],
+        "users", asked)
+    done.kept["users"].write.mode("overwrite").parquet(f"{out}/users")
+    done.kept["role_links"].drop("link").write.mode("overwrite").parquet(f"{out}/role_links")
+    wrote = articles.groupBy(F.col("author_id").alias("user_id")).agg(F.count("*").alias("_n"))
+    return (done.decided.withColumnRenamed("root", "user_id").join(wrote, "user_id", "left")
+            .join(users.select("user_id", F.coalesce(F.size(names), F.lit(0)).alias("_links")), "user_id")
+            .select("user_id", F.coalesce("_n", F.lit(0).cast("long")).alias("articles"),
+                    F.greatest(F.col("_links"), F.lit(0)).cast("long").alias("role_links"), "deleted"))
+
+
+DELETE_USERS_SQL = """
+SELECT u.user_id, count(a.content_id) AS articles,
+       any_value(coalesce(len(list_distinct(u.roles)), 0)) AS role_links, count(a.content_id) = 0 AS deleted
+FROM app_users u LEFT JOIN articles a ON a.author_id = u.user_id WHERE NOT u.is_active GROUP BY u.user_id
+"""

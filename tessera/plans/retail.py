@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import retail as ops
 from tessera.session import new_run_dir
@@ -71,6 +72,52 @@ FROM ranked WHERE position <= 3
 """
 
 
+def late_sales_refresh(spark: SparkSession, data_dir: str, since: str = "2025-10-01 00:00:00", n: int = 3,
+                       out_dir: str | None = None) -> DataFrame:
+    """Refresh the monthly top products for orders and lines loaded at or after ``since``; return what changed.
+
+    The summary as it stood at ``since`` is stored by month. Only the months of late rows are
+    computed again and replaced; the files of all others stay as they are.
+    """
+    path = out_dir or new_run_dir(spark, "late_sales_refresh")
+    shoppers, orders, lines, products = _tables(spark, data_dir, "shoppers", "purchase_orders", "order_lines", "products")
+    early = F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")
+
+    def top(some_orders: DataFrame, some_lines: DataFrame) -> DataFrame:
+        return ops.top_per_month(ops.monthly_product_sales(shoppers, some_orders, some_lines, products), n)
+
+    old = top(orders.filter(early), lines.filter(early))
+    old.write.mode("overwrite").partitionBy("month").parquet(path)
+    month = F.trunc("ordered_at", "month")
+    late_lines = orders.join(lines.filter(~early).select("order_id"), "order_id", "left_semi")
+    # One row per month.
+    months = (orders.filter(~early).select(month.alias("month")).union(late_lines.select(month)).distinct()).checkpoint()
+    before = spark.read.schema(old.schema).parquet(path).join(months, "month", "left_semi").checkpoint()
+    after = top(orders.join(F.broadcast(months), month == F.col("month"), "left_semi"), lines).checkpoint()
+    (after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    values = {"product": "product_name", "revenue": "revenue", "buyers": "buyers"}
+    sides = [side.select("month", "position", *[F.col(c).alias(f"{age}_{v}") for v, c in values.items()])
+             for age, side in (("old", before), ("new", after))]
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}"))
+    known = sides[0].withColumn("_known", F.lit(True))
+    return (sides[1].join(known, ["month", "position"], "left").filter(F.col("_known").isNull() | ~same)
+            .select("month", "position", *sides[0].columns[2:], *sides[1].columns[2:]))
+
+
+_EARLY_TOP_SQL = MONTHLY_TOP_PRODUCTS_SQL
+for _table in ("order_lines", "purchase_orders"):
+    _EARLY_TOP_SQL = _EARLY_TOP_SQL.replace(f"FROM {_table})", f"FROM {_table} WHERE loaded_at < TIMESTAMP '2025-10-01')")
+
+LATE_SALES_REFRESH_SQL = f"""
+SELECT n.month, n.position, o.product_name AS old_product, o.revenue AS old_revenue, o.buyers AS old_buyers,
+       n.product_name AS new_product, n.revenue AS new_revenue, n.buyers AS new_buyers
+FROM ({MONTHLY_TOP_PRODUCTS_SQL}) n LEFT JOIN ({_EARLY_TOP_SQL}) o ON o.month = n.month AND o.position = n.position
+WHERE o.month IS NULL OR (o.product_name, o.revenue, o.buyers) IS DISTINCT FROM (n.product_name, n.revenue, n.buyers)
+"""
+
+
 def orders_per_customer(spark: SparkSession, data_dir: str, city: str = "Lima") -> DataFrame:
     """Distinct orders per shopper of a city, zero for shoppers without orders."""
     s, o = _tables(spark, data_dir, "shoppers", "purchase_orders")

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.ledger import latest_votes
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
 from tessera.streaming import audit, ingest, votes
@@ -42,14 +41,17 @@ def _run(query) -> None:
 
 def stream_vote_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           source: str | None = None, required: int = 2) -> DataFrame:
-    """Decide transactions as votes arrive; the result is each transaction's latest decision."""
+    """Decide transactions as votes arrive; the result is each transaction's latest decision.
+
+    Every batch appends the decisions it touched to ``out_dir``/decisions, where they can be followed.
+    """
     out = out_dir or new_run_dir(spark, "stream_vote_decisions")
     src = read_stream(spark, source or table_path(data_dir, "branch_votes"), "branch_votes")
-    q = (latest_votes(src).writeStream.foreachBatch(votes.store_votes(f"{out}/votes"))
+    q = (votes.live_decisions(src, required).writeStream.foreachBatch(votes.store_decisions(f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").outputMode("update")
          .trigger(availableNow=True).start())
     _run(q)
-    return votes.current_decisions(spark.read.schema(votes.VOTE_SCHEMA).parquet(f"{out}/votes"), required)
+    return votes.current_decisions(spark.read.schema(votes.DECISION_SCHEMA).parquet(f"{out}/decisions"))
 
 
 def stream_partitioned_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,

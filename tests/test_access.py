@@ -17,6 +17,7 @@ CASES = [
     (a.decrypt_columns, a.DECRYPT_COLUMNS_SQL),
     (a.assign_roles, a.ASSIGN_ROLES_SQL),
     (a.role_catalog, a.ROLE_CATALOG_SQL),
+    (a.delete_users, a.DELETE_USERS_SQL),
 ]
 
 

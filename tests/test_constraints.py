@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import constraints as ops
 from tessera.plans import constraints as c
 from tests.oracle import assert_same
 
@@ -56,3 +57,17 @@ def test_whole_groups_split_is_complete(spark, sf01, tmp_path):
     rej = spark.read.parquet(f"{out}/rejected_orders").count()
     assert ok + rej == v.count()
     assert spark.read.parquet(f"{out}/lines").filter("quantity <= 0 or quantity is null").count() == 0
+
+
+def test_one_refusal_keeps_all_that_hangs_on_its_root(spark):
+    """A made-up firm: teams go with their firm and members with their team, but an open bill refuses."""
+    make = lambda rows, names: spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names.split()))
+    tables = {"firms": make([(1,), (2,), (3,)], "firm"), "teams": make([(10, 1), (20, 2), (21, 2), (30, 3)], "team of_firm"),
+              "members": make([(100, 10), (200, 20), (201, 21), (300, 30), (301, None)], "member of_team"), "bills": make([(7, 201)], "bill payer")}
+    references = [ops.Reference("members", "of_team", "teams", True), ops.Reference("bills", "payer", "members", False),
+                  ops.Reference("teams", "of_firm", "firms", True)]
+    keys = {"firms": "firm", "teams": "team", "members": "member", "bills": "bill"}
+    done = ops.delete_over_references(tables, keys, references, "firms", make([(1,), (2,), (1,)], "firm"))
+    assert sorted(map(tuple, done.decided.collect())) == [(1, True), (2, False)]
+    left = {name: sorted(r[0] for r in t.collect()) for name, t in done.kept.items()}
+    assert left == {"firms": [2, 3], "teams": [20, 21, 30], "members": [200, 201, 300, 301], "bills": [7]}

@@ -180,6 +180,23 @@ def test_vote_stream_equals_batch(spark, sf01):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
+def test_decisions_follow_the_votes(spark, tmp_path):
+    """Votes made up for the test: a transaction waits, then commits; a late older vote changes nothing."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def arrive(*rows):
+        made = spark.createDataFrame(rows, "vote_id long, txn_id string, branch string, vote string, at string")
+        (made.select("vote_id", "txn_id", "branch", "vote", F.col("at").cast("timestamp_ntz").alias("voted_at"),
+                     F.col("at").cast("timestamp_ntz").alias("received_at")).coalesce(1).write.mode("append").parquet(src))
+        return {r.txn_id: (r.commits, r.aborts, r.decision) for r in streams.stream_vote_decisions(spark, str(tmp_path), out, source=src).collect()}
+
+    assert arrive((1, "a", "LIMA", "COMMIT", "2024-01-02"), (2, "b", "LIMA", None, "2024-01-02")) == {"a": (1, 0, "WAITING"), "b": (0, 0, "WAITING")}
+    assert arrive((3, "a", "CUSCO", " commit ", "2024-01-03"), (4, "a", "LIMA", "ABORT", "2024-01-01")) == {"a": (2, 0, "COMMIT"), "b": (0, 0, "WAITING")}
+    assert arrive((5, "b", "LIMA", "ABORT", "2024-01-01"))["b"] == (0, 1, "ABORT")
+    trail = spark.read.parquet(f"{out}/decisions").filter("txn_id = 'a'").orderBy("batch").collect()
+    assert [r.decision for r in trail] == ["WAITING", "COMMIT"]
+
+
 def test_streams_resume_without_repeats(spark, sf01, tmp_path):
     src = str(tmp_path / "src")
     orders = spark.read.parquet(f"{sf01}/purchase_orders.parquet")

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (retail.monthly_product_sales, retail.MONTHLY_PRODUCT_SALES_SQL),
     (retail.monthly_top_products, retail.MONTHLY_TOP_PRODUCTS_SQL),
+    (retail.late_sales_refresh, retail.LATE_SALES_REFRESH_SQL),
     (retail.orders_per_customer, retail.ORDERS_PER_CUSTOMER_SQL),
     (retail.order_count_subquery, retail.ORDERS_PER_CUSTOMER_SQL),
     (retail.active_customers, retail.ACTIVE_CUSTOMERS_SQL),
@@ -44,3 +45,17 @@ def test_rank_has_no_single_partition_window(spark, sf01):
     for i, line in enumerate(plan):
         if "Exchange SinglePartition" in line:
             assert "keys=[_part" in plan[i + 1]
+
+
+def test_refresh_replaces_only_touched_months(spark, sf01, tmp_path):
+    since = "2025-10-01 00:00:00"
+    changed = retail.late_sales_refresh(spark, sf01, since, out_dir=str(tmp_path))
+    months = {r.month for r in changed.select("month").distinct().collect()}
+    stored = spark.read.parquet(str(tmp_path)).select("month", "position", "product_name", "revenue", "buyers")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, retail.monthly_top_products(spark, sf01).collect()))
+    # Every task of a write names its files after the write, so old months keep the name of the first one.
+    writes = {p.parent.name: {f.name.split("-")[2] for f in p.parent.glob("*.parquet")} for p in tmp_path.glob("month=*/*.parquet")}
+    first = writes["month=2022-03-01"]
+    assert months and all(writes[f"month={m}"] != first for m in months)
+    assert sum(w == first for w in writes.values()) > 30
+    assert retail.late_sales_refresh(spark, sf01, "2030-01-01 00:00:00").count() == 0
