@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import re
 
 import duckdb
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import audit
 from tessera.plans import audit as a
 from tessera.plans import streams
+from tessera.streaming import audit as stream_log
 from tessera.sources.tables import SCHEMAS, read_csv, write_csv
 from tests.oracle import assert_same
 
@@ -122,6 +124,14 @@ def test_stream_audit_logs_updates_across_and_within_batches(spark, tmp_path):
     assert first == [(1, "INSERT", True), (1, "UPDATE", False), (2, "INSERT", True)]
     second = arrive((1, 6, "2024-01-02"), (2, 3, "2024-01-03"))
     assert second == sorted(first + [(2, "UPDATE", False)])
+    far = arrive((1 << 20, 1, "2024-01-01"), (3, 1, "2024-01-01"))
+    assert far == sorted(second + [(1 << 20, "INSERT", True), (3, "INSERT", True)])
+    # A batch opens only the files of the key ranges it touches.
+    log = spark.read.schema(stream_log.log_schema("line_id")).parquet(f"{out}/audit_log")
+    near = stream_log.touched(log, spark.createDataFrame([(5,)], "line_id long"), "line_id")
+    opened = {r[0] for r in near.select(F.input_file_name()).distinct().collect()}
+    assert opened and all("range=0/" in path for path in opened)
+    assert re.search(r"PartitionFilters: \[[^]]*range#", near._jdf.queryExecution().executedPlan().toString())
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
