@@ -46,8 +46,8 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies, all columns kept; rows repeated under one doc_id count once."""
     stay = exact_groups(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).count()
     stay = staged(stay, "stay")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_text"))
-    kept = docs.join(stay, same, "left_semi")
+    same = F.col("all.doc_id").eqNullSafe(F.col("stay._id")) & (F.sha2(F.coalesce("all.text", F.lit("")), 256) == F.col("stay._text"))
+    kept = docs.alias("all").join(stay.alias("stay"), same, "left_semi")
     return kept if stay.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -127,8 +127,8 @@ def resample(docs: DataFrame) -> DataFrame:
     times = F.col("taken") / F.col("size") + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)) / (1 << 20)
     often = (taken_words(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max(F.least(F.lit(MAX_EPOCHS), F.floor(times))).cast("int").alias("_times")).where("_times > 0"))
-    return (docs.join(often, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns))
+    return (docs.alias("all").join(often.alias("often"), F.col("all.doc_id").eqNullSafe(F.col("often._id")))
+            .select(F.struct("all.*").alias("row"), F.explode(F.array_repeat(F.lit(0), F.col("often._times")))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -248,7 +248,7 @@ def near_copies(docs: DataFrame, threshold: int = 80) -> DataFrame:
 def keep_one_near_copy(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """``docs``, all columns kept, with the smallest doc_id of each group of near copies."""
     go = near_copies(docs, threshold).where("doc_id != component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(go, F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.alias("all").join(go.alias("go"), F.col("all.doc_id") == F.col("go._id"), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
