@@ -14,11 +14,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import slug, slug_family
+from tessera.functions.text import search_words, slug, slug_family
 from tessera.operators.ordering import prefix_sums
+from tessera.sources.tables import stored
 
 
 def _resolve_family(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -153,3 +154,34 @@ def replace_tags(links: DataFrame, requests: DataFrame) -> TagChange:
     new_links = kept.unionByName(fresh)
     added = fresh.select("tag_slug", "tag_name").distinct().join(known, "tag_slug", "left_anti")
     return TagChange(new_links, known.unionByName(added))
+
+
+def article_words() -> Column:
+    """Words of an article's title, summary and body in search form; a line break keeps words of two fields apart."""
+    return search_words(F.concat_ws("\n", "title", "summary", "body"))
+
+
+def best_matches(articles: DataFrame, searches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most relevant ``articles`` for each text in the column ``search`` of the small table ``searches``.
+
+    Relevance is BM25 (k1 = 1.2, b = 0.75) over the given articles. One pass splits the texts and keeps, of
+    each article, its length and how often it holds each word that is searched for. Returns search, position, content_id, score.
+    """
+    asked = stored(searches.select("search").distinct().select("search", F.explode(F.array_distinct(search_words("search"))).alias("term")),
+                   "searches")
+    wanted = [r.term for r in asked.select("term").distinct().collect()]
+    words = articles.select("content_id", article_words().alias("words"))
+    found = stored(words.select("content_id", F.size("words").alias("length"),
+                                F.filter("words", lambda w: w.isin(wanted)).alias("words")), "found")
+    totals = found.agg(F.count("*").alias("articles"), F.avg("length").alias("mean_length"))
+    counts = found.select("content_id", "length", F.explode("words").alias("term")).groupBy("content_id", "length", "term").count()
+    holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
+    # One row of totals, and at most one row per searched word.
+    weights = (F.broadcast(asked).join(F.broadcast(holders), "term").crossJoin(F.broadcast(totals))
+               .withColumn("weight", F.log1p((F.col("articles") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))))
+    often = F.col("count") * 2.2 / (F.col("count") + 1.2 * (0.25 + 0.75 * F.col("length") / F.col("mean_length")))
+    scores = (counts.join(F.broadcast(weights), "term").groupBy("search", "content_id")
+              .agg(F.round(F.sum(F.col("weight") * often), 6).alias("score")))
+    best = Window.partitionBy("search").orderBy(F.col("score").desc(), "content_id")
+    return (scores.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
+            .select("search", "position", "content_id", "score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean, norm
 from tessera.operators.ordering import global_rank
+from tessera.sources.tables import stored
 
 
 def _day(value: str | dt.date) -> F.Column:
@@ -180,3 +181,21 @@ def recent_customer_orders(orders: DataFrame, customer_id: int = 42,
     # At most k rows reach this window.
     return top.select(F.row_number().over(w).cast("int").alias("position"),
                       "order_id", "ordered_at", "total", "status")
+
+
+def bought_together(orders: DataFrame, lines: DataFrame, status: str = "Completado") -> DataFrame:
+    """Pairs of different products that at least one order of ``status`` holds, with their lift over chance.
+
+    Repeated lines are merged before the shuffle, so an order counts each product once and no
+    order is longer than the catalogue. Baskets are stored once for the pairs, the single counts and the total.
+    """
+    wanted = orders.filter(norm("status") == F.lit(status.strip().lower())).select("order_id")
+    baskets = stored(lines.select("order_id", "product_id").distinct().join(wanted, "order_id", "left_semi"), "baskets")
+    # Only partners with a larger id follow, so each pair appears once per order.
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+             .filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both")))
+    single = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    number = baskets.select(F.countDistinct("order_id").cast("double")).scalar()
+    return (pairs.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                    (F.col("orders_both") * number / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))

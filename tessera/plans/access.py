@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import cipher
 from tessera.operators import access, constraints
 from tessera.operators.access import record_id
+from tessera.operators.rate_limit import replay_limit
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -297,3 +298,11 @@ SELECT u.user_id, count(a.content_id) AS articles,
        any_value(coalesce(len(list_distinct(u.roles)), 0)) AS role_links, count(a.content_id) = 0 AS deleted
 FROM app_users u LEFT JOIN articles a ON a.author_id = u.user_id WHERE NOT u.is_active GROUP BY u.user_id
 """
+
+
+def rate_limit_replay(spark: SparkSession, data_dir: str, limit: int = 5, hours: float = 24) -> DataFrame:
+    """Which past requests of each user a limit of ``limit`` per ``hours`` would have allowed.
+
+    Every row of the event log is one request. Refused requests don't use up the limit.
+    """
+    return replay_limit(_t(spark, data_dir, "events"), "user_id", "ts", "event_id", limit, hours)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean, is_blank, norm, search_words, slug
+from tessera.functions.text import clean, is_blank, norm, slug
 from tessera.operators import access, audit, content, editing
 from tessera.operators.access import record_id
 from tessera.operators.ordering import sequence_numbers
@@ -310,9 +312,7 @@ def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Stored in order of the words, so a lookup reads the few files and row groups that hold its word.
     """
     out = f"{out_dir or new_run_dir(spark, 'search_index')}/terms"
-    # A line break keeps words of two fields apart.
-    text = F.concat_ws("\n", "title", "summary", "body")
-    (_t(spark, data_dir, "articles").select("content_id", F.explode(search_words(text)).alias("term"))
+    (_t(spark, data_dir, "articles").select("content_id", F.explode(content.article_words()).alias("term"))
      .groupBy("term", "content_id").agg(F.count("*").alias("occurrences"))
      .repartitionByRange("term", "content_id").sortWithinPartitions("term", "content_id")
      .write.mode("overwrite").parquet(out))
@@ -325,3 +325,30 @@ FROM (SELECT content_id, unnest(regexp_extract_all(strip_accents(lower(concat_ws
                                                    '[\p{L}\p{Nd}]+')) AS term FROM articles)
 GROUP BY ALL
 """
+
+
+#: What readers of the site often look for.
+SEARCHES = ("seguridad de datos", "AUDITORIA año", "informe gestión")
+
+
+def search_articles(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant published articles for each of several searches, in any case and with or without accents."""
+    published = _t(spark, data_dir, "articles").filter(norm("status") == "published")
+    return content.best_matches(published, spark.createDataFrame([(s,) for s in searches], "search string"), k)
+
+
+SEARCH_ARTICLES_SQL = r"""
+WITH q AS (SELECT search, unnest(list_distinct(regexp_extract_all(strip_accents(lower(search)), '[\p{L}\p{Nd}]+'))) AS term
+           FROM (VALUES ('seguridad de datos'), ('AUDITORIA año'), ('informe gestión')) v(search)),
+a AS (SELECT content_id, regexp_extract_all(strip_accents(lower(concat_ws(chr(10), title, summary, body))), '[\p{L}\p{Nd}]+') AS words
+      FROM articles WHERE lower(trim(status)) = 'published'),
+t AS (SELECT count(*) AS articles, avg(len(words)) AS mean_length FROM a),
+f AS (SELECT content_id, len(words) AS length, term, len(list_filter(words, lambda w: w = term)) AS f
+      FROM a, (SELECT DISTINCT term FROM q) WHERE list_contains(words, term)),
+n AS (SELECT term, count(*) AS n FROM f GROUP BY term),
+s AS (SELECT search, content_id,
+             round(sum(ln(1 + (articles - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+      FROM q JOIN f USING (term) JOIN n USING (term), t GROUP BY ALL)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, content_id) AS INTEGER) AS position, content_id, score
+FROM s QUALIFY position <= 10
+"""

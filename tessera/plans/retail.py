@@ -231,3 +231,20 @@ SELECT CAST(row_number() OVER (ORDER BY ordered_at DESC, order_id DESC) AS INTEG
        order_id, ordered_at, total, status
 FROM d ORDER BY position LIMIT 100
 """
+
+
+def bought_together(spark: SparkSession, data_dir: str, status: str = "Completado") -> DataFrame:
+    """How many completed orders hold each pair of products, and how far that exceeds chance."""
+    return ops.bought_together(*_tables(spark, data_dir, "purchase_orders", "order_lines"), status)
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines
+           WHERE order_id IN (SELECT order_id FROM purchase_orders WHERE {_N.format('status')} = 'completado')),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS n
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, p.n AS orders_both, a.n AS orders_a, c.n AS orders_b,
+       p.n * (SELECT count(DISTINCT order_id) FROM b)::DOUBLE / (a.n::DOUBLE * c.n) AS lift
+FROM p JOIN s a ON a.product_id = product_a JOIN s c ON c.product_id = product_b
+"""

@@ -18,6 +18,7 @@ CASES = [
     (c.content_details, c.CONTENT_DETAILS_SQL),
     (c.delete_contents, c.DELETE_CONTENTS_SQL),
     (c.filter_text, c.FILTER_TEXT_SQL),
+    (c.search_articles, c.SEARCH_ARTICLES_SQL),
 ]
 
 
@@ -117,3 +118,15 @@ def test_edits(spark, sf01, tmp_path):
 def test_search_words_ignore_case_and_accents(spark):
     df = spark.createDataFrame([("Año AÑO an\u0303o, x_2 ½٣",), ("",), (None,)], "t string")
     assert [r[0] for r in df.select(search_words("t")).collect()] == [["ano", "ano", "ano", "x", "2", "٣"], [], []]
+
+
+def test_search_ranks_by_relevance(spark):
+    # Made-up articles: a repeated word, a rare word, a word in another case and accent, and one without text.
+    articles = spark.createDataFrame(
+        [(1, "Año nuevo", None, "datos datos"), (2, "datos", "uno dos tres cuatro", ""), (3, None, None, None), (4, "ANO", "", None), (5, "ano", "", None)],
+        "content_id long, title string, summary string, body string")
+    searches = spark.createDataFrame([("Datos, datos",), ("año",), ("!?",), ("nada",)], "search string")
+    got = sorted((r.search, r.position, r.content_id) for r in ops.best_matches(articles, searches, 2).collect())
+    assert got == [("Datos, datos", 1, 1), ("Datos, datos", 2, 2), ("año", 1, 4), ("año", 2, 5)]
+    assert ops.best_matches(articles, searches.where("search = '!?'"), 2).count() == 0
+    assert ops.best_matches(articles.limit(0), searches, 2).count() == 0

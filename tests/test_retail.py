@@ -16,6 +16,7 @@ CASES = [
     (retail.customer_spend_rank, retail.CUSTOMER_SPEND_RANK_SQL),
     (retail.above_average_orders, retail.ABOVE_AVERAGE_ORDERS_SQL),
     (retail.recent_customer_orders, retail.RECENT_CUSTOMER_ORDERS_SQL),
+    (retail.bought_together, retail.BOUGHT_TOGETHER_SQL),
 ]
 
 
