@@ -51,7 +51,7 @@ class BytePairs(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         raw = word.encode("utf-8", "replace")
         ids = self._scan(raw) if len(raw) <= SHORT else self._heap(raw)
-        if len(self) < REMEMBERED:
+        if len(raw) <= SHORT and len(self) < REMEMBERED:
             self[word] = ids
         return ids
 
