@@ -12,19 +12,29 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever they stand, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License"
 #: Usual notices and grant sentences of public licences: the labels they give, and the phrase that names the licence.
+#: The phrase tells a licence from those with longer names, such as GPL from LGPL or BY from BY-NC.
 NOTICES = (
     ("apache-notice", "Licensed under the Apache License, Version 2.0", "apache license"),
     ("apache-notice", "you may not use this file except in compliance with the License", "license"),
     ("mit-notice", "Released under the MIT License", "mit license"),
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                    "and associated documentation files", ""),
-    ("gpl-notice", "This work is licensed under the GNU General Public License, version 3", "general public license"),
+    ("gpl-notice", "This work is licensed under the GNU General Public License, version 3", "gnu general public license"),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                   "GNU General Public License as published by the Free Software Foundation", "general public license"),
-    ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0", "by nc"),
-    ("cc-by-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     "creative commons attribution"),
+                   "GNU General Public License as published by the Free Software Foundation", "gnu general public license"),
+    ("lgpl-notice", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                    "GNU Lesser General Public License as published by the Free Software Foundation", "lesser general public license"),
+    ("agpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                    "GNU Affero General Public License as published by the Free Software Foundation", "affero general public license"),
+    ("cc-by-nc-notice", "Licensed under CC BY-NC 4.0", "by nc 4"),
+    ("cc-by-notice", CREATIVE_COMMONS.format("Attribution"), "attribution 4"),
+    ("cc-by-sa-notice", CREATIVE_COMMONS.format("Attribution-ShareAlike"), "attribution sharealike 4"),
+    ("cc-by-nd-notice", CREATIVE_COMMONS.format("Attribution-NoDerivatives"), "attribution noderivatives 4"),
+    ("cc-by-nc-notice", CREATIVE_COMMONS.format("Attribution-NonCommercial"), "attribution noncommercial 4"),
+    ("cc-by-nc-sa-notice", CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike"), "attribution noncommercial sharealike 4"),
+    ("cc-by-nc-nd-notice", CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives"), "attribution noncommercial noderivatives 4"),
     ("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                    "provided that the following conditions are met", ""),
     ("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
