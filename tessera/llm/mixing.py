@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, running_total, staged
@@ -13,8 +13,8 @@ WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
-#: Multipliers for index permutations; as primes above any block count they share no factor with it.
-PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497)
+#: Rounds of the index permutations, and the most times that an index outside the range is mapped again.
+ROUNDS, WALK = 4, 64
 #: Slots that one row expands to at most, so no row grows with a source.
 SLOT_RUN = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,25 +46,42 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                     F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
+def permuted(index: Column, size: Column, *keys: Column) -> Column:
+    """Where a keyed pseudorandom permutation of 0 to ``size`` - 1 takes ``index``.
+
+    A Feistel network over a grid a little larger than the range; what lands outside is mapped again. At most
+    one row of the grid lies outside, so up to WALK ** 2 indexes WALK steps always suffice. Beyond that the chance
+    to need more is below WALK ** -WALK.
+    """
+    high = F.ceil(F.sqrt(size.cast("double")))
+    low = F.ceil(size / high)
+
+    def mapped(at: Column) -> Column:
+        for n in range(ROUNDS):
+            # The left half moves by a hash of the right one; then the halves change places.
+            rows, columns = (high, low) if n % 2 == 0 else (low, high)
+            left, right = F.floor(at / columns), at % columns
+            at = right * rows + (left + F.pmod(F.xxhash64(right, F.lit(n), *keys), rows)) % rows
+        return at
+
+    return F.aggregate(F.sequence(F.lit(2), F.lit(WALK)), mapped(index), lambda at, _: F.when(at < size, at).otherwise(mapped(at)))
+
+
 def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
     """The output as slots: shard, rank, slot, epoch, block, take.
 
     A source's words lie end to end in blocks of ``block_words``. Its slots run through
-    all its blocks in a pseudorandom order, again and again, until its target is met;
+    all its blocks in a pseudorandom order, a new one each time, until its target is met;
     the last slot takes only part of its block. Every slot draws its shard, which
     makes the number of slots of each source in a shard a multinomial draw by
     target, while the totals stay exact.
     """
     shards = F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / (block_words * SHARD_BLOCKS)))
     full = F.floor(F.col("source_size") / block_words)
-    step = F.array_min(F.transform(F.array(*[F.lit(p) for p in PRIMES]), lambda p: F.struct(
-        F.abs((p % F.col("full")) / F.col("full") - 0.618).alias("off"), p.alias("by"))))["by"]
     plan = (targets.where("source_size > 0")
             .withColumn("shards", shards).withColumn("full", full)
             .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-            .withColumn("words", F.round("target").cast("long"))
-            .withColumn("step", F.when(F.col("full") > 0, step))
-            .withColumn("turn", F.when(F.col("full") > 0, F.pmod(F.xxhash64("source", F.lit(seed)), F.col("full")))))
+            .withColumn("words", F.round("target").cast("long")))
     rest = F.col("words") % F.col("source_size")
     slots = F.floor(F.col("words") / F.col("source_size")) * F.col("blocks") + F.ceil(rest / block_words)
     runs = (plan.withColumn("slots", slots).where("slots > 0")
@@ -75,7 +92,8 @@ def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
             .withColumn("epoch", F.floor(F.col("slot") / F.col("blocks")))
             .withColumn("at", F.col("slot") % F.col("blocks")))
     # The short last block closes each epoch; the full ones are permuted.
-    block = F.when(F.col("at") < F.col("full"), (F.col("at") * F.col("step") + F.col("turn")) % F.col("full")).otherwise(F.col("at"))
+    block = (F.when(F.col("at") < F.col("full"), permuted(F.col("at"), F.col("full"), F.col("rank"), F.col("epoch"), F.lit(seed)))
+             .otherwise(F.col("at")))
     left = F.col("words") - F.col("epoch") * F.col("source_size") - F.col("at") * block_words
     return each.select(F.pmod(F.xxhash64("rank", "slot", F.lit(seed)), F.col("shards")).alias("shard"),
                        "rank", "slot", "epoch", block.alias("block"),
