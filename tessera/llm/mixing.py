@@ -56,13 +56,13 @@ def permuted(index: Column, size: Column, *keys: Column) -> Column:
     high = F.ceil(F.sqrt(size.cast("double")))
     low = F.ceil(size / high)
 
+    def turned(at: Column, n: Column) -> Column:
+        # The left half moves by a hash of the right one; then the halves change places.
+        rows, columns = F.when(n % 2 == 0, high).otherwise(low), F.when(n % 2 == 0, low).otherwise(high)
+        return at % columns * rows + (F.floor(at / columns) + F.pmod(F.xxhash64(at % columns, n, *keys), rows)) % rows
+
     def mapped(at: Column) -> Column:
-        for n in range(ROUNDS):
-            # The left half moves by a hash of the right one; then the halves change places.
-            rows, columns = (high, low) if n % 2 == 0 else (low, high)
-            left, right = F.floor(at / columns), at % columns
-            at = right * rows + (left + F.pmod(F.xxhash64(right, F.lit(n), *keys), rows)) % rows
-        return at
+        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), at, lambda now, n: turned(now, n - 1))
 
     return F.aggregate(F.sequence(F.lit(2), F.lit(WALK)), mapped(index), lambda at, _: F.when(at < size, at).otherwise(mapped(at)))
 
