@@ -116,24 +116,32 @@ def partition_sizes(table: DataFrame, partition_cols: list[str]) -> DataFrame:
                                               F.sum("size").cast("long").alias("bytes"))
 
 
+def _comparable_text(df: DataFrame, column: str) -> F.Column:
+    """Text that is equal exactly where the values of ``column`` are."""
+    kind, value = df.schema[column].dataType, F.col(f"`{column}`")
+    if isinstance(kind, (T.ArrayType, T.StructType)):
+        return F.when(value.isNotNull(), F.to_json(F.struct(value), {"ignoreNullFields": "false"}))
+    # Adding zero turns -0.0 into 0.0.
+    return (value + F.lit(0.0) if isinstance(kind, (T.FloatType, T.DoubleType)) else value).cast("string")
+
+
 def profile_table(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows, nulls, exact distinct values and text range of each column, in one pass."""
+    """Rows, nulls, exact distinct values and text range of each column.
+
+    Counts and ranges need one row per task. For the distinct values each row becomes small pairs of column
+    and value. Repeated pairs merge before the shuffle, so no row is copied whole for each column.
+    """
     cols = columns or df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"_nn{i}"),
-                 F.countDistinct(c).alias(f"_d{i}"),
-                 F.min(c).cast("string").alias(f"_lo{i}"),
-                 F.max(c).cast("string").alias(f"_hi{i}")]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                        F.col(f"_d{i}").alias("distinct_values"),
-                        F.col(f"_lo{i}").alias("min_value"),
-                        F.col(f"_hi{i}").alias("max_value")) for i, c in enumerate(cols)]
-    return (wide.select("_rows", F.explode(F.array(*entries)).alias("e"))
-            .select("e.column_name", F.col("_rows").alias("rows"), "e.nulls",
-                    "e.distinct_values", "e.min_value", "e.max_value"))
+    one = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(f"`{c}`").alias("filled"), F.min(f"`{c}`").cast("string").alias("lo"), F.max(f"`{c}`").cast("string").alias("hi"))
+        .alias(f"_{i}") for i, c in enumerate(cols)])
+    each = one.select("rows", F.posexplode(F.array(*[f"_{i}" for i in range(len(cols))])).alias("at", "e"))
+    pairs = df.select(F.posexplode(F.array(*[_comparable_text(df, c) for c in cols])).alias("at", "value"))
+    values = pairs.filter("value IS NOT NULL").distinct().groupBy("at").agg(F.count("*").alias("n"))
+    return (each.join(values, "at", "left")
+            .select(F.get(F.array(*[F.lit(c) for c in cols]), F.col("at")).alias("column_name"), "rows",
+                    (F.col("rows") - F.col("e.filled")).alias("nulls"), F.coalesce("n", F.lit(0).cast("long")).alias("distinct_values"),
+                    F.col("e.lo").alias("min_value"), F.col("e.hi").alias("max_value")))
 
 
 def day_range(ts_col: str, lo: str | dt.date, hi: str | dt.date) -> F.Column:

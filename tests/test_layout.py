@@ -51,6 +51,17 @@ def test_profile_table(spark, sf01):
         assert (r.rows, r.nulls, r.distinct_values, r.min_value, r.max_value) == (n, nulls, d, lo, hi)
 
 
+def test_profile_counts_equal_values_once(spark):
+    from tessera.operators.layout import profile_table
+    rows = spark.createDataFrame(
+        [(0.0, "a", ["x, y"], None), (-0.0, "A", ["x", "y"], None), (float("nan"), "", [], None), (float("nan"), None, None, None), (1.5, "a", [], None)],
+        "amount double, `a name` string, tags array<string>, nothing int")
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in profile_table(rows).collect()}
+    assert got == {"amount": (5, 0, 3), "a name": (5, 1, 3), "tags": (5, 1, 3), "nothing": (5, 5, 0)}
+    assert [r.rows for r in profile_table(rows.limit(0)).collect()] == [0] * 4
+    assert "Expand" not in profile_table(rows)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rewrite_is_idempotent_and_round_trips(spark, sf01, tmp_path):
     path = str(tmp_path / "monthly")
     first = sorted(layout.sales_partitioned_write(spark, sf01, path).collect())
