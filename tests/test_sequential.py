@@ -73,6 +73,15 @@ def test_fulfilment_with_split_products_is_serial(spark, sf01, tables):
     assert {r.product_id: r.stock for r in f.stock.collect()} == stock
 
 
+def test_fulfilment_in_several_replays_is_serial(spark, sf01, tables):
+    # What each replay leaves in stock settles many of the later orders.
+    want, stock = serial_fulfilment(sf01)
+    f = fulfilment.fulfil(tables("purchase_orders").distinct(), tables("order_lines").distinct(),
+                          tables("products"), replay_legs=1500)
+    assert {r.order_id: r.accepted for r in f.decisions.collect()} == {k: v[0] for k, v in want.items()}
+    assert {r.product_id: r.stock for r in f.stock.collect()} == stock
+
+
 @pytest.fixture(scope="module")
 def odd(data_root):
     return os.path.join(data_root, "odd")
