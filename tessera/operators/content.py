@@ -156,9 +156,18 @@ def replace_tags(links: DataFrame, requests: DataFrame) -> TagChange:
     return TagChange(new_links, known.unionByName(added))
 
 
-def article_words() -> Column:
-    """Words of an article's title, summary and body in search form; a line break keeps words of two fields apart."""
-    return search_words(F.concat_ws("\n", "title", "summary", "body"))
+#: A part of a text, about 2,000 characters. It ends before a gap, so that no word is cut.
+TEXT_PART = r"(?s).{1,2000}[^\s\p{Z}\u3001\u3002]*"
+
+
+def article_words(articles: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the words, in search form, of each article's title, summary and body.
+
+    A row holds the words of one part of the text, so that long articles take little memory. An article without text has one row.
+    """
+    # A line break keeps words of two fields apart.
+    parts = F.regexp_extract_all(F.concat_ws("\n", "title", "summary", "body"), F.lit(TEXT_PART), F.lit(0))
+    return articles.select(*keys, F.explode_outer(parts).alias("_part")).select(*keys, search_words("_part").alias("words"))
 
 
 def best_matches(articles: DataFrame, searches: DataFrame, k: int) -> DataFrame:
@@ -170,9 +179,10 @@ def best_matches(articles: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     asked = stored(searches.select("search").distinct().select("search", F.explode(F.array_distinct(search_words("search"))).alias("term")),
                    "searches")
     wanted = [r.term for r in asked.select("term").distinct().collect()]
-    words = articles.select("content_id", article_words().alias("words"))
-    found = stored(words.select("content_id", F.size("words").alias("length"),
-                                F.filter("words", lambda w: w.isin(wanted)).alias("words")), "found")
+    words = article_words(articles.withColumn("_row", F.monotonically_increasing_id()), "_row", "content_id")
+    found = stored(words.select("_row", "content_id", F.size("words").alias("length"), F.filter("words", lambda w: w.isin(wanted)).alias("words"))
+                   .groupBy("_row", "content_id").agg(F.sum("length").alias("length"), F.flatten(F.collect_list("words")).alias("words"))
+                   .drop("_row"), "found")
     totals = found.agg(F.count("*").alias("articles"), F.avg("length").alias("mean_length"))
     counts = found.select("content_id", "length", F.explode("words").alias("term")).groupBy("content_id", "length", "term").count()
     holders = counts.groupBy("term").agg(F.count("*").alias("holders"))

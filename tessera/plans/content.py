@@ -312,7 +312,7 @@ def search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Stored in order of the words, so a lookup reads the few files and row groups that hold its word.
     """
     out = f"{out_dir or new_run_dir(spark, 'search_index')}/terms"
-    (_t(spark, data_dir, "articles").select("content_id", F.explode(content.article_words()).alias("term"))
+    (content.article_words(_t(spark, data_dir, "articles"), "content_id").select("content_id", F.explode("words").alias("term"))
      .groupBy("term", "content_id").agg(F.count("*").alias("occurrences"))
      .repartitionByRange("term", "content_id").sortWithinPartitions("term", "content_id")
      .write.mode("overwrite").parquet(out))

@@ -130,3 +130,12 @@ def test_search_ranks_by_relevance(spark):
     assert got == [("Datos, datos", 1, 1), ("Datos, datos", 2, 2), ("año", 1, 4), ("año", 2, 5)]
     assert ops.best_matches(articles, searches.where("search = '!?'"), 2).count() == 0
     assert ops.best_matches(articles.limit(0), searches, 2).count() == 0
+
+
+def test_long_articles_are_split_into_words_part_by_part(spark):
+    body = " ".join(f"Año{n}, más" for n in range(20_000))
+    articles = spark.createDataFrame([(1, "Título", None, body), (2, None, None, None)], "content_id long, title string, summary string, body string")
+    rows = ops.article_words(articles, "content_id").collect()
+    assert max(len(r.words) for r in rows) < 1000
+    assert [r.words for r in rows if r.content_id == 2] == [[]]
+    assert [w for r in rows if r.content_id == 1 for w in r.words] == ["titulo"] + [w for n in range(20_000) for w in (f"ano{n}", "mas")]
