fulfil_orders: settle copies and order totals once, then read them from files

Symptom: fulfil_orders looked for exact copies in orders and lines again for every table it writes, and added up the order totals four times.
Evidence: on 2.0 million lines it read 58.1 million rows, shuffled 1,451 MB and took 2,232 CPU seconds a GB in a plan with 175 exchanges; the legs of the orders were worked out twice from the raw lines.
Fix: the orders and lines without copies, the totals per order and the legs are each written once and read from there. The time range of the open orders comes from the query that counts them, not from a scan and cross join of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2102 -> 1427 s, shuffle 12.23 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 4.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 370 -> 341 MB; at 6 GB of input CPU 7030 -> 4271 s, shuffle 71.17 -> 37.53 GB, spill 0.43 -> 0.42 GB, read 40.46 -> 28.08 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 1842 -> 1238 s, shuffle 10.90 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -41,7 +41,8 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
     """Fulfil ``orders`` (one row per order_id) from ``lines`` against ``products``.
 
     About ``replay_legs`` legs are replayed at a time, and a product with more than
-    ``chunk_legs`` of them folds in several tasks.
+    ``chunk_legs`` of them folds in several tasks. ``orders`` and ``lines`` are read several
+    times, so they should be plain scans.
     """
     known = products.select("product_id", F.lit(True).alias("_known"))
     checked = (lines.join(known, "product_id", "left")
@@ -50,8 +51,8 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
     per_order = checked.groupBy("order_id").agg(
         F.max(F.col("_bad").cast("int")).alias("_any_bad"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("_total"))
-    base = (orders.select("order_id", "ordered_at").join(per_order, "order_id", "left")
-            .withColumn("base_ok", F.coalesce(F.col("_any_bad") == 0, F.lit(True))))
+    base = stored(orders.select("order_id", "ordered_at").join(per_order, "order_id", "left")
+                  .withColumn("base_ok", F.coalesce(F.col("_any_bad") == 0, F.lit(True))), "base")
     # One leg per (order, product): quantities of a product within an order add up.
     legs = (checked.filter(~F.col("_bad"))
             .groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("amount"))
@@ -65,8 +66,8 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
     served = sold.select(F.col("unit").alias("order_id"), F.lit(True).alias("ok")).distinct()
     # An order without lines asks for nothing.
     decided = stored(base.join(served, "order_id", "left")
-                     .select("order_id", F.coalesce("ok", F.col("_any_bad").isNull()).alias("ok")), "decided")
-    decisions = (orders.join(decided, "order_id").join(per_order, "order_id", "left")
+                     .select("order_id", F.coalesce("ok", F.col("_any_bad").isNull()).alias("ok"), "_total"), "decided")
+    decisions = (orders.join(decided, "order_id")
                  .select("order_id", F.col("ok").alias("accepted"),
                          F.when(F.col("ok"), F.coalesce("_total", F.lit(0)))
                          .otherwise(F.col("total")).cast("decimal(31,2)").alias("total"),
@@ -85,18 +86,20 @@ def fulfil(orders: DataFrame, lines: DataFrame, products: DataFrame,
 
 def _served(legs: DataFrame, chunk_legs: int, replay_legs: int) -> tuple[DataFrame, int]:
     """The legs (unit, key, amount) of the orders that the stock can serve, and the rounds of all replays."""
-    left = stored(legs.groupBy("key").agg(F.min("opening").alias("left")), "left")
-    waiting = stored(legs.drop("opening").withColumn("at", order_micros(legs)), "waiting")
+    waiting = stored(legs.withColumn("at", order_micros(legs)), "waiting")
+    left = stored(waiting.groupBy("key").agg(F.min("opening").alias("left")), "left")
+    waiting = waiting.drop("opening")
     served, rounds = [], 0
+    first_at, last_at = waiting.agg(F.min("at"), F.max("at")).first()
     while True:
-        judged = stored(_judge(waiting, left), "judged")
+        judged = stored(_judge(waiting, left, first_at, last_at), "judged")
         served.append(judged.filter("enough").select("unit", "key", "amount"))
         left = _after(left, served[-1])
         waiting = judged.filter("NOT enough").drop("enough")
-        size = waiting.count()
+        size, last_at = waiting.agg(F.count("*"), F.max("at")).first()
         if not size:
             return reduce(DataFrame.union, served), rounds
-        last = waiting.agg(F.percentile_approx("at", min(1.0, replay_legs / size)) if size > replay_legs else F.max("at")).first()[0]
+        last = last_at if size <= replay_legs else waiting.agg(F.percentile_approx("at", replay_legs / size)).first()[0]
         first = waiting.filter(F.col("at") <= last)
         replayed = replay(first.join(left, "key").select(
             "unit", "key", "o1", F.col("unit").alias("o2"), F.lit(0).alias("o3"), F.col("left").alias("opening"), "amount",
@@ -107,18 +110,18 @@ def _served(legs: DataFrame, chunk_legs: int, replay_legs: int) -> tuple[DataFra
         if size <= replay_legs:
             return reduce(DataFrame.union, served), rounds
         left = _after(left, served[-1])
-        waiting = waiting.filter(F.col("at") > last)
+        waiting, first_at = waiting.filter(F.col("at") > last), last
 
 
-def _judge(waiting: DataFrame, left: DataFrame) -> DataFrame:
+def _judge(waiting: DataFrame, left: DataFrame, first_at: int | None, last_at: int | None) -> DataFrame:
     """Drop the orders that ask for more than is left; ``enough`` marks those that succeed whatever comes before them.
 
     A product has enough up to a span of time if all orders until its end together ask for no more than is left. So
-    orders that succeed may be taken from stock first, which changes nothing for the others.
+    orders that succeed may be taken from stock first, which changes nothing for the others. The spans
+    cover the time from ``first_at`` to ``last_at``.
     """
-    ends = F.broadcast(waiting.agg(F.min("at").alias("_lo"), F.max("at").alias("_hi")))
-    span = F.floor((F.col("at") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1) * SPANS)
-    legs = waiting.crossJoin(ends).withColumn("_span", span).drop("_lo", "_hi")
+    lo, hi = (F.lit(at).cast("long") for at in (first_at, last_at))
+    legs = waiting.withColumn("_span", F.floor((F.col("at") - lo) / (hi - lo + 1) * SPANS))
     until = Window.partitionBy("key").orderBy("_span")
     short = (legs.groupBy("key", "_span").agg(F.sum("amount").alias("_asked"))
              .withColumn("_asked", F.sum("_asked").over(until)).join(left, "key")

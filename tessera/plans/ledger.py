@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import norm_upper
 from tessera.operators import changes, fulfilment, ledger, saga, transactions
 from tessera.session import new_run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -308,6 +308,8 @@ def fulfil_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "fulfil_orders")
     orders = _t(spark, data_dir, "purchase_orders").distinct()
     lines = _t(spark, data_dir, "order_lines").distinct()
+    # Written once: every later read would otherwise look for copies again.
+    orders, lines = stored(orders, "orders"), stored(lines, "lines")
     f = fulfilment.fulfil(orders, lines, _t(spark, data_dir, "products"))
     f.decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     result = spark.read.parquet(f"{out}/decisions")

@@ -174,6 +174,44 @@ def test_fulfilment_is_serial(spark, sf01, tmp_path):
     assert {r.product_id: r.stock for r in spark.read.parquet(f"{out}/products").collect()} == stock
 
 
+def test_fulfilment_reads_tables_without_computing_them_again(spark, sf001, monkeypatch):
+    calls, fulfil = [], L.fulfilment.fulfil
+
+    def seen(orders, lines, products):
+        calls.append((orders, lines, fulfil(orders, lines, products)))
+        return calls[-1][2]
+
+    monkeypatch.setattr(L.fulfilment, "fulfil", seen)
+    L.fulfil_orders(spark, sf001)
+    (orders, lines, done), = calls
+    for table in (orders, lines):
+        assert "Aggregate" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert not set(lines.inputFiles()) & set(done.decisions.inputFiles())
+
+
+def test_fulfilment_of_odd_rows(spark):
+    """Orders made up for the test: without lines, with null values, of unknown products, and for the last piece."""
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    price = decimal.Decimal("2.50")
+    orders = table([(n, n // 2, decimal.Decimal(9), None if n == 3 else "NEW") for n in range(1, 9)],
+                   "order_id long, ordered_at long, total decimal(12,2), status string")
+    lines = table([(2, 1, 3, price), (2, 1, 1, price), (3, 1, None, price), (4, 1, 1, None), (5, 99, 1, price), (6, 1, 2, price),
+                   (7, 1, 1, price), (7, 2, 1, price), (8, None, 1, price), (77, 1, 1, price)],
+                  "order_id long, product_id long, quantity int, unit_price decimal(10,2)")
+    products = table([(1, 5), (2, 4), (3, 0)], "product_id long, stock int")
+    done = L.fulfilment.fulfil(orders, lines, products)
+    got = {r.order_id: (r.accepted, r.total, r.status) for r in done.decisions.collect()}
+    no = (False, decimal.Decimal(9), "NEW")
+    assert got == {1: (True, 0, "CONFIRMADO"), 2: (True, 10, "CONFIRMADO"), 3: (*no[:2], None), 4: no, 5: no, 6: no,
+                   7: (True, 5, "CONFIRMADO"), 8: no}
+    assert {r.product_id: r.stock for r in done.stock.collect()} == {1: 0, 2: 3, 3: 0}
+    assert sorted(r.order_id for r in done.lines.collect()) == [2, 2, 7, 7]
+    nothing = L.fulfilment.fulfil(orders.limit(0), lines.limit(0), products)
+    assert nothing.decisions.count() == 0 and nothing.stock.count() == 3
+
+
 def test_vote_stream_equals_batch(spark, sf01):
     a = streams.stream_vote_decisions(spark, sf01)
     b = L.decide_votes(spark, sf01)
