@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +20,8 @@ RULES = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
+#: One of them stands in every match of the assign rule, in some case.
+KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: The same finds as the hex rule, since a run is dropped or kept whole.
 HEX_RUNS = re.compile(r"[0-9a-f]{16,}")
 #: Kind of the spans that the network adds.
@@ -42,11 +44,25 @@ RECALL = 0.98
 STEP = 1 << 17
 
 
-def rule_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all matches by the rules, leftmost and without overlap per kind."""
+def _matches(text: str, kind: str, pattern: re.Pattern, runs: list[re.Match]) -> Iterable[re.Match]:
+    if kind == "hex":
+        return (match for run in runs for match in HEX_RUNS.finditer(text, *run.span()))
+    if kind == "assign":
+        # Ignoring case makes this pattern slow, and most texts hold no keyword.
+        lower = text.lower()
+        if not any(word in lower for word in KEYWORDS):
+            return ()
+    return pattern.finditer(text)
+
+
+def rule_spans(text: str, runs: list[re.Match]) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all matches by the rules, leftmost and without overlap per kind.
+
+    ``runs`` are the matches of CANDIDATE in ``text``. Every long hexadecimal run lies in one of them.
+    """
     spans = []
     for order, (kind, pattern, group, least) in enumerate(RULES):
-        for match in (HEX_RUNS if kind == "hex" else pattern).finditer(text):
+        for match in _matches(text, kind, pattern, runs):
             if match.end(group) - match.start(group) >= least:
                 spans.append((match.start(), order, match.end(), kind))
     return [(start, end, kind) for start, _, end, kind in sorted(spans)]
@@ -67,10 +83,11 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             base, candidates = [], []
             for text in part["text"]:
                 text = text or ""
-                spans = rule_spans(text)
+                runs = list(CANDIDATE.finditer(text))
+                spans = rule_spans(text, runs)
                 base.append([{"kind": k, "start": s, "end": e} for s, e, k in spans])
                 found = []
-                for match in CANDIDATE.finditer(text):
+                for match in runs:
                     over = {k for s, e, k in spans if s < match.end() and e > match.start()}
                     secret = True if over & {"assign", "access"} else None
                     if secret is None and harmless(match[0]) and not (over and re.search("[a-f]", match[0])):
@@ -106,14 +123,14 @@ class Detector:
     @classmethod
     def codes(cls, windows: list[tuple[str, str, str]]) -> np.ndarray:
         """Character codes, a row per candidate; context has codes of its own and 0 fills up."""
-        length = max(sum(map(len, w)) for w in windows) + cls.WIDTH - 1
-        codes = np.zeros((len(windows), length), dtype=np.uint8)
-        for row, parts in zip(codes, windows):
-            chars = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-            chars = np.where((chars >= 32) & (chars < 127), chars - 31, 96).astype(np.uint8)
-            inside = slice(len(parts[0]), len(parts[0]) + len(parts[1]))
-            chars[inside] += 96
-            row[: len(chars)] = chars
+        chars = np.frombuffer("".join(map("".join, windows)).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        chars = np.where((chars >= 32) & (chars < 127), chars - 31, 96).astype(np.uint8)
+        # Where each row's value starts and ends, and where its context ends.
+        start, end, full = np.cumsum([list(map(len, w)) for w in windows], axis=1, dtype=np.uint32).T[:, :, None]
+        place = np.arange(full.max() + cls.WIDTH - 1, dtype=np.uint32)
+        codes = np.zeros((len(windows), len(place)), dtype=np.uint8)
+        codes[place < full] = chars
+        codes[(place >= start) & (place < end)] += 96
         return codes
 
     def forward(self, codes: np.ndarray):
@@ -127,7 +144,7 @@ class Detector:
         step = max(1, STEP // len(codes))
         for at in range(0, wide, step):
             places = np.lib.stride_tricks.sliding_window_view(codes[:, at: at + step + self.WIDTH - 1], self.WIDTH, axis=1)
-            answers = self.embed[places].reshape(*places.shape[:2], -1) @ self.filters + self.bias
+            answers = np.take(self.embed, places, axis=0).reshape(*places.shape[:2], -1) @ self.filters + self.bias
             answers[places[..., 0] == 0] = -1e9
             best = answers.argmax(axis=1)
             found = np.take_along_axis(answers, best[:, None], 1)[:, 0]
@@ -171,7 +188,7 @@ def study(net: Detector, windows: list[tuple[str, str, str]], secret: np.ndarray
             chosen, top, raw = net.forward(net.codes([windows[i] for i in some]))
             error = (1 / (1 + np.exp(-np.clip(raw, -60, 60))) - secret[some]) * weight[some] / len(some)
             back = error[:, None] * net.out * (top > 0)
-            inputs = net.embed[chosen].reshape(*top.shape, -1)
+            inputs = np.take(net.embed, chosen, axis=0).reshape(*top.shape, -1)
             pulls = (back[:, :, None] * net.filters.T).reshape(chosen.size, -1)
             embed = np.column_stack([np.bincount(chosen.ravel(), pull, len(net.embed)) for pull in pulls.T])
             embed[0] = 0
