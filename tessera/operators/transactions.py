run_transactions: deal steps by transaction once and stop shuffling legs to mark long accounts

Symptom: run_transactions shuffled each account's list of steps three times before the first balance was checked.
Evidence: the lists were grouped by transaction and account, moved again to meet the transaction's savepoints, and once more to learn which accounts are long. On the small table set the query shuffled 19 MB in a plan with 33 exchanges.
Fix: steps are dealt by transaction once and grouped there. The table of long keys, at most one row per 50,000 legs, is written first, so that Spark broadcasts it; the starts of their chunks, which the driver holds anyway, are broadcast too. Settlement, sagas and fulfilment share this part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 885 s, shuffle 4.37 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3803 -> 3439 s, shuffle 38.25 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 10.24 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 795 -> 761 MB.

@@ -144,8 +144,10 @@ def run_transactions(accounts: DataFrame, log: DataFrame, chunk_legs: int = CHUN
     struct = F.struct("step", F.when(F.col("bad"), "FAIL").otherwise(F.col("action")).alias("action"), "savepoint",
                       cents("amount").alias("amount"))
     is_change = (F.col("action") == "CHANGE") & ~F.col("bad")
-    marks = steps.filter(~is_change).groupBy("txn_id").agg(F.collect_list(struct).alias("_marks"))
-    own = (steps.filter(is_change).groupBy("txn_id", "account_number", "began", "first", "opening")
+    # Dealt by transaction once: the lists are then built and joined where their steps are.
+    dealt = steps.repartition("txn_id")
+    marks = dealt.filter(~is_change).groupBy("txn_id").agg(F.collect_list(struct).alias("_marks"))
+    own = (dealt.filter(is_change).groupBy("txn_id", "account_number", "began", "first", "opening")
            .agg(F.collect_list(struct).alias("_own")))
     script = F.array_sort(F.concat("_own", F.coalesce("_marks", F.array().cast(STEPS))))
     legs = own.join(marks, "txn_id", "left").select(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import fulfilment, ledger, saga
-from tessera.operators.sequential import balances_after, cut_keys, replay
+from tessera.operators.sequential import ChunkStarts, balances_after, cut_keys, replay
 from tests.test_ledger import serial_fulfilment, serial_sagas, serial_settlement
 
 
@@ -44,6 +44,17 @@ def test_chunked_fold_equals_one_pass(spark):
     assert replayed.rounds > 1
 
 
+def test_long_keys_are_cut_without_shuffling_the_legs(spark):
+    """Made-up legs of a long key, a short one and none."""
+    rows = [("long", at) for at in range(40)] + [("short", 1)] + [(None, at) for at in range(30)]
+    legs = spark.createDataFrame(rows, "key string, o1 long").withColumn("opening", F.lit(7).cast("long"))
+    cut = cut_keys(legs, 10)
+    placed = ChunkStarts(cut).start(cut)
+    assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    got = {(r.key, r.chunk, r.chunks, r.start, r.n) for r in placed.groupBy("key", "chunk", "chunks", "start").agg(F.count("*").alias("n")).collect()}
+    assert got == {("long", n, 4, 7, 10) for n in range(4)} | {("short", 0, 1, 7, 1), (None, 0, 1, 7, 30)}
+
+
 @pytest.fixture(scope="module")
 def tables(spark, sf01):
     def read(name):
